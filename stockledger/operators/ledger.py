@@ -15,7 +15,7 @@ a hot item or the store costs one partial row per task, not one row per movement
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.functions.ledger import is_place, leg_structs
@@ -114,16 +114,16 @@ def movement_deltas(movements: DataFrame) -> DataFrame:
 
 def running_balance(movements: DataFrame) -> DataFrame:
     """Balance after each movement at each place it touches, in (created_at nulls
-    first, id) order, and whether a movement left its source below zero."""
+    first, id) order, and whether a movement left its source below zero. The store
+    and a hot item make a few (item, location) pairs very long, so the running sum
+    is the skew-safe ``running_total``, not a window per pair."""
+    from stockledger.operators.positions import running_total
+
     deltas = movement_deltas(movements)
-    w = (
-        Window.partitionBy("item_id", "location_id")
-        .orderBy(F.col("created_at").asc_nulls_first(), F.col("movement_id").asc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    out = deltas.withColumn("balance_after", F.sum("delta").over(w).cast(BALANCE))
+    order = [F.col("created_at").asc_nulls_first(), F.col("movement_id").asc()]
+    out = running_total(deltas, ["item_id", "location_id"], order, "delta", "balance_after")
     return out.select(
-        "movement_id", "item_id", "location_id", "delta", "balance_after",
+        "movement_id", "item_id", "location_id", "delta", F.col("balance_after").cast(BALANCE).alias("balance_after"),
         ((F.col("delta") < 0) & (F.col("balance_after") < 0)).alias("overdraft"),
     )
 

@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
+def _stable(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once with a reliable checkpoint in the session's shared
+    checkpoint folder. Range bounds are sampled from shuffle output whose row order
+    varies between evaluations, so a plan that reads the same sorted rows twice must
+    read a saved copy; the checkpoint also cuts the lineage, so a lost executor
+    re-reads the copy instead of recomputing the sort."""
+    from stockledger.sources.output import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
                   partition_by: list[str] | None = None) -> DataFrame:
     """Add ``name`` = 1-based place of each row in ``order`` (which must be total).
@@ -17,14 +29,14 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     the rows are range-partitioned and sorted instead; each range partition counts
     its rows, the per-partition counts (one row per partition, a bounded table)
     become offsets, and a row's position is its partition's offset plus its index
-    inside the partition. The range exchange is computed once and reused by both
-    branches of the plan.
+    inside the partition. The sorted, tagged rows are checkpointed once so both
+    uses see the same partitions.
     """
     if partition_by:
         w = Window.partitionBy(*partition_by).orderBy(*order)
         return df.withColumn(name, F.row_number().over(w).cast("bigint"))
 
-    tagged = (
+    tagged = _stable(
         df.orderBy(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
@@ -58,3 +70,28 @@ def take_ranked(df: DataFrame, order: list[Column], k: int, name: str = "rank",
     if offset:
         ranked = ranked.where(F.col(name) > offset)
     return ranked
+
+
+def running_total(df: DataFrame, keys: list[str], order: list[Column], value: str, name: str) -> DataFrame:
+    """Per-key running sum of ``value`` in ``order`` (which must be total within a key).
+
+    A window partitioned by the key would stream a hot key through one task. Here
+    the rows are range-partitioned in (key, order), so a hot key is spread over
+    several partitions; each (partition, key) slice is summed by a window of at
+    most one partition's rows, the slice totals (a few rows per key) give each
+    slice its offset, and the offset is added back by a join on (partition, key).
+    """
+    full = [F.col(k).asc() for k in keys] + order
+    tagged = _stable(
+        df.orderBy(*full)
+        .withColumn("_pid", F.shiftright(F.monotonically_increasing_id(), _LOCAL_BITS))
+    )
+    w_local = Window.partitionBy("_pid", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.withColumn("_local", F.sum(value).over(w_local))
+    slices = tagged.groupBy("_pid", *keys).agg(F.sum(value).alias("_slice"))
+    w_off = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select("_pid", *keys, F.sum("_slice").over(w_off).alias("_off"))
+    out = local.join(offsets, ["_pid", *keys]).withColumn(
+        name, F.col("_local") + F.coalesce(F.col("_off"), F.lit(0).cast(df.schema[value].dataType))
+    )
+    return out.drop("_pid", "_local", "_off")
