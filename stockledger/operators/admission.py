@@ -23,8 +23,8 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from stockledger.functions.ledger import is_place
 from stockledger.functions.quantity import parse_quantity
-from stockledger.operators.ledger import balances
-from stockledger.operators.validation import no_errors, apply_movement_defaults, movement_row_errors
+from stockledger.operators.validation import (apply_movement_defaults, balances_for_pairs, movement_row_errors,
+                                              no_errors)
 from stockledger.schema import BALANCE, ERRORS, FORM_MOVEMENT, OUTGOING_KINDS, STORE_ID
 
 ADMISSION_SCHEMA = StructType([
@@ -95,7 +95,7 @@ def admit_movements(requests: DataFrame, movements: DataFrame, store_id: int = S
     touched = ok.select("item_id", F.col("src").alias("location_id")).unionByName(
         ok.select("item_id", F.col("dst").alias("location_id"))
     ).where(F.col("location_id").isNotNull()).distinct()
-    opening = balances(movements).join(touched, ["item_id", "location_id"]).select(
+    opening = balances_for_pairs(movements, touched).select(
         "item_id", F.lit(0).alias("_tag"), F.lit(None).cast("timestamp_ntz").alias("requested_at"),
         F.lit(None).cast("bigint").alias("request_id"), F.col("location_id").alias("src"),
         F.lit(None).cast("bigint").alias("dst"), F.col("balance").alias("qty"), F.lit(False).alias("outgoing"),

@@ -77,10 +77,32 @@ def enrich_movements(movements: DataFrame, items: DataFrame, locations: DataFram
                     "quantidade", "tipo", "created_at")
 
 
+def newest_movements(movements: DataFrame, flt: HistoryFilter, n: int, columns: list[str] | None = None) -> DataFrame:
+    """The ``n`` newest distinct movements passing the filter, without deduplicating
+    the whole ledger. Only (created_at, id) of the matching rows is ranked, by a
+    per-partition top-k merged on the driver side of the plan (no shuffle); copies
+    share both values, so when they crowd the top the window is widened until it
+    holds ``n`` distinct ids or the whole filtered ledger. The full rows of those
+    ids (a bounded set) are then fetched and deduplicated."""
+    pred = flt.predicate()
+    m = movements if pred is None else movements.where(pred)
+    keys = m.select("created_at", "id")
+    k = max(n, 1)
+    while True:
+        top = keys.orderBy(*newest_first()).limit(k)
+        got = top.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("ids")).first()
+        if got["ids"] >= n or got["rows"] < k:
+            break
+        k *= 2
+    ids = top.select("id").distinct()
+    full = m.join(F.broadcast(ids), "id")
+    return take_ranked(distinct_movements(full, columns or MOVEMENT_COLUMNS), newest_first(), n, "_r").drop("_r")
+
+
 def page_movements(movements: DataFrame, flt: HistoryFilter = NO_FILTER, offset: int = 0,
                    limit: int = 10) -> DataFrame:
     """One page of the filtered history, newest first, ties by id descending."""
-    m = filter_movements(movements, flt)
+    m = newest_movements(movements, flt, offset + limit)
     page = take_ranked(m, newest_first(), limit, "position", offset, "bigint")
     return page.select("position", "id", "item_id", "origem_id", "destino_id", "quantidade", "tipo",
                        "observacao", "created_at")
@@ -88,7 +110,7 @@ def page_movements(movements: DataFrame, flt: HistoryFilter = NO_FILTER, offset:
 
 def recent_movements(movements: DataFrame, items: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` newest movements with display time, three-letter kind and item name."""
-    m = filter_movements(movements, columns=["id", "item_id", "quantidade", "tipo", "created_at"])
+    m = newest_movements(movements, NO_FILTER, k, ["id", "item_id", "quantidade", "tipo", "created_at"])
     top = take_ranked(m, newest_first(), k, "rank")
     top = item_name(top, items, "item_id", "item")
     return top.select(

@@ -27,9 +27,12 @@ LEG_COLUMNS = ["id", "item_id", "origem_id", "destino_id", "quantidade"]
 
 def distinct_movements(movements: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per movement id. Copies are identical, so any projection or row filter
-    may be applied before this step without changing the result."""
-    m = movements if columns is None else movements.select(*columns)
-    return m.dropDuplicates(["id"])
+    may be applied before this step without changing the result. On a projection
+    the rows are deduplicated whole (a keys-only aggregate, cheaper than carrying
+    first values); the full row is deduplicated by id."""
+    if columns is None:
+        return movements.dropDuplicates(["id"])
+    return movements.select(*columns).distinct()
 
 
 def touches(location_ids: list[int]) -> Column:

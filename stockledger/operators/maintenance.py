@@ -226,7 +226,7 @@ def toggle_flags(changes: DataFrame, items: DataFrame, locations: DataFrame) ->
 _CATEGORY_EVENT = StructType([
     StructField("id", LongType()), StructField("nome", StringType()),
     StructField("created_at", TimestampNTZType()), StructField("updated_at", TimestampNTZType()),
-    StructField("deleted_at", TimestampNTZType()),
+    StructField("deleted_at", TimestampNTZType()), StructField("renamed_at", TimestampNTZType()),
 ])
 
 
@@ -240,22 +240,24 @@ def _fold_category_events(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
                                                        pdf["created_at"], pdf["updated_at"]):
             cid = int(cid)
             if tag == 0:
-                live[cid] = [nome, created, updated, None]
+                live[cid] = [nome, created, updated, None, None]
             elif tag == 1:
                 if cid in live and nome is not None and not any(
                         k != cid and v[0] == nome for k, v in live.items()):
                     live[cid][0] = nome
+                    live[cid][4] = t
             elif cid in live:
                 row = live.pop(cid)
                 row[3] = t
                 gone[cid] = row
-    rows = [(k, v[0], v[1], v[2], v[3]) for k, v in {**live, **gone}.items()]
-    yield pd.DataFrame(rows, columns=["id", "nome", "created_at", "updated_at", "deleted_at"])
+    rows = [(k, *v) for k, v in {**live, **gone}.items()]
+    yield pd.DataFrame(rows, columns=["id", "nome", "created_at", "updated_at", "deleted_at", "renamed_at"])
 
 
 def category_history(changes: DataFrame, categories: DataFrame, locations: DataFrame) -> DataFrame:
     """Every category that exists or existed after the requested changes:
-    (id, nome, created_at, updated_at, deleted_at). Adds are validated and
+    (id, nome, created_at, updated_at, deleted_at, renamed_at of the last effective
+    rename). Adds are validated and
     numbered in parallel; renames must see the names current at their moment, so
     the category events (never the ledger) are replayed in order with state
     bounded by the number of categories."""
@@ -284,20 +286,18 @@ def change_categories(changes: DataFrame, categories: DataFrame, locations: Data
 
 def carry_categories_to_items(items: DataFrame, changes: DataFrame, history: DataFrame) -> DataFrame:
     """Items after category changes: a deleted category's items lose id and text; a
-    renamed category's items take its final name (updated_at = that change's time)."""
-    cc = changes.where((F.col("entity") == "category") & F.col("action").isin(["rename", "delete"]))
-    last_change = cc.groupBy(F.col("category_id").alias("_cid")).agg(F.max("requested_at").alias("_t"))
-    h = history.select(F.col("id").alias("_hid"), F.col("nome").alias("_hname"), "deleted_at")
-    j = items.join(h, items["category_id"] == h["_hid"], "left").join(
-        last_change, items["category_id"] == last_change["_cid"], "left")
+    renamed category's items take its final name. updated_at becomes the time of
+    the deletion or of the last effective rename."""
+    h = history.select(F.col("id").alias("_hid"), F.col("nome").alias("_hname"), "deleted_at", "renamed_at")
+    j = items.join(h, items["category_id"] == h["_hid"], "left")
     deleted = F.col("deleted_at").isNotNull()
-    renamed = ~deleted & F.col("_t").isNotNull() & ~F.col("categoria").eqNullSafe(F.col("_hname"))
+    renamed = ~deleted & F.col("renamed_at").isNotNull()
     return j.select(
         "id", "nome",
         F.when(deleted, F.lit(None).cast("string")).when(renamed, F.col("_hname")).otherwise(F.col("categoria")).alias("categoria"),
         F.when(deleted, F.lit(None).cast("bigint")).otherwise(F.col("category_id")).alias("category_id"),
         "quantidade_minima", "ativo", "created_at",
-        F.when(deleted, F.col("deleted_at")).when(renamed, F.col("_t")).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(deleted, F.col("deleted_at")).when(renamed, F.col("renamed_at")).otherwise(F.col("updated_at")).alias("updated_at"),
     )
 
 

@@ -76,6 +76,15 @@ def _movement_form_checks(q: Column, available: Column | None) -> list[tuple[Col
     return checks
 
 
+def balances_for_pairs(movements: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Balances of the requested (item_id, location_id) pairs only. The ledger is
+    first cut to the requested items by a semi-join, before copies are dropped, so
+    the deduplicating shuffle carries only those items' movements."""
+    wanted = pairs.select("item_id", "location_id").distinct()
+    m = movements.select(*LEG_COLUMNS).join(wanted.select("item_id").distinct(), "item_id", "left_semi")
+    return balances(m).join(wanted, ["item_id", "location_id"], "left_semi")
+
+
 def source_availability(requests: DataFrame, movements: DataFrame) -> DataFrame:
     """(request_id, available): the item's balance at the request's source over the
     distinct ledger, leaving out the movement the request amends (``edit_of``).
@@ -86,7 +95,8 @@ def source_availability(requests: DataFrame, movements: DataFrame) -> DataFrame:
     pairs = requests.where(F.col("item_id").isNotNull() & F.col("origem_id").isNotNull()).select(
         "request_id", "item_id", "origem_id", "edit_of"
     )
-    bal = balances(movements).withColumnRenamed("location_id", "origem_id")
+    bal = balances_for_pairs(movements, pairs.select("item_id", F.col("origem_id").alias("location_id"))) \
+        .withColumnRenamed("location_id", "origem_id")
     with_bal = pairs.join(bal, ["item_id", "origem_id"], "left")
     edited = distinct_movements(movements, LEG_COLUMNS).select(
         F.col("id").alias("_eid"), F.col("item_id").alias("_eitem"), F.col("origem_id").alias("_eo"),

@@ -139,7 +139,7 @@ def change_categories(spark: SparkSession, tables_dir: str, out_dir: str | None
     write_table(hist, f"{out}/history")
     hist = spark.read.parquet(f"{out}/history")
     write_table(maintenance.carry_categories_to_items(t.stock_items, t.catalog_changes, hist), f"{out}/stock_items")
-    write_table(hist.where(F.col("deleted_at").isNull()).drop("deleted_at"), f"{out}/categories")
+    write_table(hist.where(F.col("deleted_at").isNull()).drop("deleted_at", "renamed_at"), f"{out}/categories")
     return spark.read.parquet(f"{out}/categories")
 
 

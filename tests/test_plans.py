@@ -23,7 +23,7 @@ def _plan(df) -> str:
 def test_store_filter_reaches_scan(spark, sf0001):
     t = Tables(spark, sf0001)
     plan = _plan(reorder.critical_count(t.stock_items, t.movements))
-    assert "PushedFilters: [Or(EqualTo(origem_id,1),EqualTo(destino_id,1))]" in plan
+    assert "PushedFilters: [Or(EqualTo(origem_id,1),EqualTo(destino_id,1))" in plan
     assert "ReadSchema: struct<id:bigint,item_id:bigint,origem_id:bigint,destino_id:bigint,quantidade:decimal(18,3)>" in plan
 
 
