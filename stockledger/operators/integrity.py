@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.functions.ledger import is_place
-from stockledger.operators.ledger import distinct_movements
 
 
 def _rows(df: DataFrame, rule: str, table: str, column: str, value) -> DataFrame:
@@ -52,7 +51,9 @@ def _orphans(df: DataFrame, column: str, parent: DataFrame, rule: str, table: st
 def integrity_violations(categories: DataFrame, items: DataFrame, locations: DataFrame,
                          movements: DataFrame) -> DataFrame:
     """Every broken key, name, required value and reference, one row per violation."""
-    moves = distinct_movements(movements)
+    # Every movement rule reads only (id, column) pairs made distinct, so copies
+    # report once without deduplicating whole rows.
+    moves = movements
     parts = [
         _duplicate_ids(categories, "categories"), _duplicate_ids(items, "stock_items"),
         _duplicate_ids(locations, "locations"), _duplicate_ids(movements, "movements"),

@@ -59,6 +59,15 @@ def balances(movements: DataFrame, location_ids: list[int] | None = None) -> Dat
     return legs.groupBy("item_id", "location_id").agg(F.sum("delta").cast(BALANCE).alias("balance"))
 
 
+def balances_at_date(movements: DataFrame, as_of) -> DataFrame:
+    """(item_id, location_id, balance) as it stood at the end of calendar day
+    ``as_of``: only movements created before the next midnight count. Movements
+    without a time cannot be placed in the history and are left out."""
+    from stockledger.functions.dates import period_predicate
+
+    return balances(movements.where(period_predicate(F.col("created_at"), None, as_of)))
+
+
 def location_balance(movements: DataFrame, location_id: int = STORE_ID) -> DataFrame:
     """(item_id, balance) at one location, e.g. the central store. Conditional sums
     over the movements that touch it; no legs are materialised."""

@@ -18,6 +18,16 @@ def balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.balances(Tables(spark, tables_dir).movements)
 
 
+def stock_at_date(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Balance of every item and location at the end of a calendar day (by default
+    the last day of the previous month), for month-end inventory counts."""
+    import datetime as dt
+
+    if as_of is None:
+        as_of = dt.date.today().replace(day=1) - dt.timedelta(days=1)
+    return ledger.balances_at_date(Tables(spark, tables_dir).movements, as_of)
+
+
 def total_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overall stock of every catalog item, inactive included."""
     t = Tables(spark, tables_dir)

@@ -148,3 +148,9 @@ def test_form_profiles(spark):
     got = {r.request_id: list(r.errors) for r in validation.validate_form_requests(req).collect()}
     assert got == {1: [], 2: ["not_a_number"], 3: ["not_positive"], 4: ["end_required"],
                    5: ["destination_required"], 6: [], 7: [], 8: ["quantity_required"]}
+
+
+def test_stock_at_date(t):
+    _, _, _, m = t
+    got = {(r.item_id, r.location_id): r.balance for r in ledger.balances_at_date(m, "2024-01-02").collect()}
+    assert got == {(1, 1): D("2"), (1, 2): D("3"), (2, 1): D("8"), (2, 2): D("12")}
