@@ -26,6 +26,16 @@ JOBS = {
     "period_summary": history.period_summary, "recent_movements": history.recent_movements,
     "page_movements": history.page_movements, "load_ledger": jobs.load_ledger,
     "apply_movement_defaults": requests.apply_movement_defaults, "validate_names": requests.validate_names,
+    "validate_movements": requests.validate_movements, "check_stock": requests.check_stock,
+    "validate_form_requests": requests.validate_form_requests, "restock_store": requests.restock_store,
+    "transfer_out_of_apartment": requests.transfer_out_of_apartment,
+    "upgrade_legacy_movements": requests.upgrade_legacy_movements, "upgrade_legacy_items": requests.upgrade_legacy_items,
+    "normalize_categories": requests.normalize_categories, "movement_export": jobs.movement_export,
+    "movement_digest": jobs.movement_digest, "apartment_stock_export": jobs.apartment_stock_export,
+    "dashboard_refresh": jobs.dashboard_refresh, "period_report": jobs.period_report,
+    "natural_sort_apartments": catalog.natural_sort_apartments, "apartments_screen": catalog.apartments_screen,
+    "integrity_violations": jobs.integrity_violations, "add_apartments": requests.add_apartments,
+    "toggle_flags": requests.toggle_flags,
 }
 
 
