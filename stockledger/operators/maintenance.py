@@ -36,19 +36,15 @@ def _change_order() -> list[Column]:
     return [F.col("requested_at").asc(), F.col("change_id").asc()]
 
 
-def _with_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row (a join on a constant
-    key; the one-row side is broadcast)."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(scalar.withColumn("_one", F.lit(1))), "_one").drop("_one")
-
-
-def _max_id(table: DataFrame, name: str = "_base") -> DataFrame:
-    return table.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias(name))
+def _max_id(table: DataFrame) -> int:
+    """The table's largest id (0 when empty): one aggregate, one value read back."""
+    return table.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).first()[0]
 
 
 def _new_ids(rows: DataFrame, table: DataFrame, order: list[Column]) -> DataFrame:
+    """Number ``rows`` after the table's largest id, in ``order``."""
     ranked = with_position(rows, order, "_rank")
-    return _with_scalar(ranked, _max_id(table)).withColumn("id", F.col("_base") + F.col("_rank")).drop("_base", "_rank")
+    return ranked.withColumn("id", F.lit(_max_id(table)).cast("bigint") + F.col("_rank")).drop("_rank")
 
 
 def restock_store(requests: DataFrame, store_id: int = STORE_ID) -> DataFrame:

@@ -10,7 +10,7 @@ here is an aggregate plus an ordered top-k, never a scan in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.functions.ledger import seen_key
@@ -75,16 +75,12 @@ def location_turnover(movements: DataFrame, flt: HistoryFilter = NO_FILTER) -> D
 def type_share(movements: DataFrame, flt: HistoryFilter = NO_FILTER) -> DataFrame:
     """Count and percentage (one decimal, halves away from zero) per stored kind.
 
-    The kinds are grouped first; the total is a one-row aggregate of that small
-    result, attached by a join on a constant key."""
+    The kinds are grouped first (one row per kind value); the total is a window
+    over that small result."""
     per_kind = _filtered(movements, flt).groupBy("tipo").agg(F.count(F.lit(1)).alias("movement_count"))
-    total = per_kind.agg(F.sum("movement_count").alias("_total")).withColumn("_k", F.lit(1))
-    pct = F.round(F.col("movement_count").cast("decimal(38,6)") * 100 / F.col("_total"), 1).cast("double")
-    return (
-        per_kind.withColumn("_k", F.lit(1))
-        .join(total, "_k")
-        .select("tipo", "movement_count", pct.alias("pct"))
-    )
+    total = F.sum("movement_count").over(Window.partitionBy())
+    pct = F.round(F.col("movement_count").cast("decimal(38,6)") * 100 / total, 1).cast("double")
+    return per_kind.select("tipo", "movement_count", pct.alias("pct"))
 
 
 def _leader(grouped: DataFrame, key: str, metric: str, out: str) -> DataFrame:
