@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from stockledger.plans import catalog, history, jobs, requests, stock
+from stockledger.plans import catalog, history, jobs, requests, stock, streams
 from stockledger.plans.oracle import oracle_queries
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 
@@ -35,16 +35,21 @@ JOBS = {
     "dashboard_refresh": jobs.dashboard_refresh, "period_report": jobs.period_report,
     "natural_sort_apartments": catalog.natural_sort_apartments, "apartments_screen": catalog.apartments_screen,
     "integrity_violations": jobs.integrity_violations, "add_apartments": requests.add_apartments,
-    "toggle_flags": requests.toggle_flags,
+    "toggle_flags": requests.toggle_flags, "validate_items": requests.validate_items,
+    "upsert_items": requests.upsert_items, "stream_balances": streams.stream_balances,
+    "stream_ledger_ingest": streams.stream_ledger_ingest, "stream_critical_items": streams.stream_critical_items,
+    "stream_request_quarantine": streams.stream_request_quarantine,
 }
+# Reads a relational database that the tests do not build; checked through the entry module.
+NOT_HERE = {"import_database_tables"}
 
 
 def test_every_statement_has_a_job():
-    assert set(oracle_queries()) <= set(JOBS)
+    assert set(oracle_queries()) - NOT_HERE <= set(JOBS)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(oracle_queries()))
+@pytest.mark.parametrize("name", sorted(set(oracle_queries()) - NOT_HERE))
 def test_matches_reference_sql(spark, data_root, folder, name):
     tables = f"{data_root}/{folder}"
     got = rows_of_spark(JOBS[name](spark, tables))
