@@ -19,12 +19,11 @@ from typing import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from stockledger.functions.ledger import is_place
 from stockledger.functions.quantity import parse_quantity
-from stockledger.operators.validation import (apply_movement_defaults, balances_for_pairs, movement_row_errors,
-                                              no_errors)
+from stockledger.operators.validation import apply_movement_defaults, balances_for_pairs, movement_row_errors
 from stockledger.schema import BALANCE, ERRORS, FORM_MOVEMENT, OUTGOING_KINDS, STORE_ID
 
 ADMISSION_SCHEMA = StructType([
@@ -108,5 +107,3 @@ def admit_movements(requests: DataFrame, movements: DataFrame, store_id: int = S
     decided = stream.mapInPandas(_fold_item_stream, ADMISSION_SCHEMA)
     return decided.unionByName(rejected)
 
-
-__all__ = ["admit_movements", "ADMISSION_SCHEMA", "no_errors"]

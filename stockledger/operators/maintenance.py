@@ -12,7 +12,7 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -23,8 +23,8 @@ from stockledger.operators.positions import with_position
 from stockledger.operators.validation import (apply_movement_defaults, form_request_quantity, toggle_occupancy,
                                               validate_form_requests, validate_items, validate_movements,
                                               validate_names)
-from stockledger.schema import (APARTAMENTO, COMPRA, DISPONIVEL, FORM_APARTMENT, FORM_DASHBOARD, MOVEMENTS, QTY,
-                                STORE_ID, TRANSFERENCIA)
+from stockledger.schema import (APARTAMENTO, COMPRA, DISPONIVEL, FORM_APARTMENT, FORM_DASHBOARD, MOVEMENTS, STORE_ID,
+                                TRANSFERENCIA)
 
 
 
@@ -361,5 +361,3 @@ def upgrade_legacy_movements(legacy_movements: DataFrame, now) -> DataFrame:
         .alias("date_status"),
     )
 
-
-__all__ = ["QTY", "Window"]

@@ -15,7 +15,7 @@ from stockledger.functions.ledger import is_place
 from stockledger.functions.quantity import is_blank_quantity, is_integer_text, parse_quantity
 from stockledger.operators.ledger import LEG_COLUMNS, balances, distinct_movements
 from stockledger.schema import (BALANCE, COMPRA, DISPONIVEL, FORM_APARTMENT, FORM_DASHBOARD, FORM_ITEM_CARD,
-                                FORM_MOVEMENT, OCUPADO, OUTGOING_KINDS, PERDA, QTY, RETORNO, STORE_ID,
+                                FORM_MOVEMENT, OCUPADO, OUTGOING_KINDS, PERDA, RETORNO, STORE_ID,
                                 TRANSFERENCIA)
 
 
@@ -243,9 +243,3 @@ def toggle_occupancy(status: Column) -> Column:
     """'DISPONIVEL' becomes 'OCUPADO'; anything else (null included) 'DISPONIVEL'."""
     return F.when(status == F.lit(DISPONIVEL), F.lit(OCUPADO)).otherwise(F.lit(DISPONIVEL))
 
-
-__all__ = [
-    "apply_movement_defaults", "validate_movements", "validate_form_requests", "check_stock",
-    "validate_items", "validate_names", "movement_row_errors", "form_request_errors", "source_availability",
-    "QTY",
-]

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from stockledger.operators import (admission, catalog, history, integrity, ledger, maintenance, reorder, reports,
                                    validation)
 from stockledger.operators.history import NO_FILTER, HistoryFilter
-from stockledger.schema import (BALANCE, LABEL_GENERAL, LABEL_NO_ITEMS, MOVEMENTS, STORE_ID)
+from stockledger.schema import BALANCE, LABEL_NO_ITEMS, MOVEMENTS, STORE_ID
 from stockledger.sources.output import new_run_dir, write_csv, write_table
-from stockledger.sources.tables import Tables, table_path
+from stockledger.sources.tables import Tables
 
 
 def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
@@ -255,5 +255,3 @@ def import_database_tables(spark: SparkSession, url: str, out_dir: str | None =
         parts.append((name, spark.read.parquet(f"{out}/{name}").count()))
     return spark.createDataFrame(parts, "table_name string, rows bigint")
 
-
-__all__ = ["table_path", "LABEL_GENERAL"]
