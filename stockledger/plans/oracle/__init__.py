@@ -12,3 +12,9 @@ _HERE = Path(__file__).parent
 
 def oracle_queries() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+
+
+def figure_queries() -> dict[str, str]:
+    """Statements for the figures of jobs whose output also holds free text: every
+    column but ``message``."""
+    return {p.stem: p.read_text() for p in sorted((_HERE / "figures").glob("*.sql"))}

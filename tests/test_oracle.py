@@ -56,3 +56,13 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     got = rows_of_spark(JOBS[name](spark, tables))
     want = rows_of_duck(duck(tables), oracle_queries()[name])
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_alert_figures(spark, data_root, folder):
+    from stockledger.plans.oracle import figure_queries
+
+    tables = f"{data_root}/{folder}"
+    got = rows_of_spark(history.report_alerts(spark, tables).drop("message"))
+    want = rows_of_duck(duck(tables), figure_queries()["report_alerts"])
+    assert got == want, diff(got, want)

@@ -166,3 +166,18 @@ def test_name_validation_matches_replay(spark, data_root):
     got = {r.change_id: list(r.errors) for r in
            validation.validate_names(t.catalog_changes, t.categories, t.locations).collect()}
     assert got == _names_replay(t.catalog_changes.collect(), t.categories.collect(), t.locations.collect())
+
+
+def test_appended_ids_follow_the_ledger(spark, data_root):
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, f"{data_root}/odd")
+    rows = maintenance.append_movements(t.movement_requests, t.movements).collect()
+    top = t.movements.agg(F.max("id")).first()[0]
+    ordered = sorted(rows, key=lambda r: (r.created_at, r.request_id))
+    assert [r.id for r in ordered] == list(range(top + 1, top + 1 + len(rows)))
+    assert all(r.observacao is not None and r.created_at == r.updated_at for r in rows)
+    accepted = {r.request_id for r in admission.admit_movements(t.movement_requests, t.movements).collect()
+                if r.accepted}
+    accepted |= {r.request_id for r in validation.validate_form_requests(t.movement_requests).collect() if r.accepted}
+    assert {r.request_id for r in rows} == accepted
