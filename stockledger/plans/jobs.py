@@ -31,13 +31,23 @@ def _now(now) -> dt.datetime:
 
 # -- ledger -------------------------------------------------------------------------------------------------
 
-def load_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None, table_name: str | None = None,
+                buckets: int | None = None) -> DataFrame:
     """Read the movement files with the declared schema, drop redelivered copies
-    (one row per id, columns unchanged) and write the typed ledger table. The
-    output is range-partitioned by id, so rerunning on the same input writes the
-    same rows in the same order, and later jobs can prune files by id."""
+    (one row per id, columns unchanged) and write the typed ledger table.
+
+    By default the output is Parquet range-partitioned and sorted by id, so a rerun
+    on the same input writes the same rows and later jobs can prune files by id.
+    With ``table_name`` it is registered as a catalog table bucketed (and sorted)
+    by id in ``buckets`` buckets (default: the shuffle partition count); jobs that
+    read it through ``Tables(..., ledger_table=table_name)`` drop copies without a
+    shuffle."""
     out = _out(spark, "ledger", out_dir)
     rows = Tables(spark, tables_dir).movements.dropDuplicates(["id"])
+    if table_name:
+        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows.write.bucketBy(n, "id").sortBy("id").option("path", out).saveAsTable(table_name)
+        return spark.table(table_name).select(*MOVEMENTS.fieldNames())
     write_table(rows.repartitionByRange("id").sortWithinPartitions("id"), out)
     return spark.read.schema(MOVEMENTS).parquet(out)
 

@@ -21,13 +21,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor: ``Tables(spark, d).movements`` scans ``d/movements.parquet``."""
+    """Lazy accessor: ``Tables(spark, d).movements`` scans ``d/movements.parquet``.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    With ``ledger_table``, ``movements`` reads that catalog table instead, e.g. the
+    id-bucketed ledger written by ``load_ledger``; dropping copies by id then needs
+    no shuffle, because every id already sits in one bucket."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, ledger_table: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.ledger_table = ledger_table
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
+        if name == "movements" and self.ledger_table:
+            return self.spark.table(self.ledger_table).select(*SCHEMAS[name].fieldNames())
         return read_table(self.spark, self.tables_dir, name)

@@ -47,3 +47,15 @@ def test_running_balance_has_no_window_per_pair(spark, sf0001):
     # sees one slice total per partition.
     row_windows = re.findall(r"sum\(delta#\d+\)windowspecdefinition\((\w+)#", plan)
     assert row_windows and set(row_windows) == {"_pid"}
+
+
+def test_bucketed_ledger_drops_copies_without_shuffle(spark, sf0001, scratch):
+    from stockledger.plans import jobs
+
+    jobs.load_ledger(spark, sf0001, out_dir=f"{scratch}/bucketed_ledger", table_name="ledger_bucketed_test", buckets=4)
+    t = Tables(spark, sf0001, ledger_table="ledger_bucketed_test")
+    plan = _plan(ledger.balances(t.movements))
+    exchanges = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert exchanges and all("item_id" in e and "location_id" in e for e in exchanges)
+    raw = ledger.balances(Tables(spark, sf0001).movements)
+    assert sorted(ledger.balances(t.movements).collect()) == sorted(raw.collect())
