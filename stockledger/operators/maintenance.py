@@ -9,12 +9,8 @@ unknown id do nothing.
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from stockledger.functions.quantity import parse_quantity
 from stockledger.operators.admission import admit_movements
@@ -219,59 +215,18 @@ def toggle_flags(changes: DataFrame, items: DataFrame, locations: DataFrame) ->
                     F.coalesce("_last", "updated_at").alias("updated_at"))
 
 
-_CATEGORY_EVENT = StructType([
-    StructField("id", LongType()), StructField("nome", StringType()),
-    StructField("created_at", TimestampNTZType()), StructField("updated_at", TimestampNTZType()),
-    StructField("deleted_at", TimestampNTZType()), StructField("renamed_at", TimestampNTZType()),
-])
-
-
-def _fold_category_events(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replay category events in order: tag 0 = existing or added row, 1 = rename,
-    2 = delete. State is the live categories (a short pick list)."""
-    live: dict[int, list] = {}
-    gone: dict[int, list] = {}
-    for pdf in batches:
-        for tag, cid, nome, t, created, updated in zip(pdf["_tag"], pdf["id"], pdf["nome"], pdf["requested_at"],
-                                                       pdf["created_at"], pdf["updated_at"]):
-            cid = int(cid)
-            if tag == 0:
-                live[cid] = [nome, created, updated, None, None]
-            elif tag == 1:
-                if cid in live and nome is not None and not any(
-                        k != cid and v[0] == nome for k, v in live.items()):
-                    live[cid][0] = nome
-                    live[cid][4] = t
-            elif cid in live:
-                row = live.pop(cid)
-                row[3] = t
-                gone[cid] = row
-    rows = [(k, *v) for k, v in {**live, **gone}.items()]
-    yield pd.DataFrame(rows, columns=["id", "nome", "created_at", "updated_at", "deleted_at", "renamed_at"])
-
-
 def category_history(changes: DataFrame, categories: DataFrame, locations: DataFrame) -> DataFrame:
     """Every category that exists or existed after the requested changes:
     (id, nome, created_at, updated_at, deleted_at, renamed_at of the last effective
-    rename). Adds are validated and
-    numbered in parallel; renames must see the names current at their moment, so
-    the category events (never the ledger) are replayed in order with state
-    bounded by the number of categories."""
+    rename). Adds are validated by ``validate_names`` and numbered after the
+    largest id; renames and deletes follow ``operators.categories``."""
+    from stockledger.operators import categories as category_ops
+
     cc = changes.where(F.col("entity") == "category")
     ok = validate_names(changes, categories, locations).where("accepted AND entity = 'category'").select("change_id")
     adds = _new_ids(cc.join(ok, "change_id"), categories.select("id"), _change_order()).select(
-        F.lit(0).alias("_tag"), "id", "nome", "requested_at", "change_id",
-        F.col("requested_at").alias("created_at"), F.col("requested_at").alias("updated_at"))
-    existing = categories.select(F.lit(0).alias("_tag"), "id", "nome",
-                                 F.lit(None).cast("timestamp_ntz").alias("requested_at"),
-                                 F.lit(None).cast("bigint").alias("change_id"), "created_at", "updated_at")
-    other = cc.where(F.col("action").isin(["rename", "delete"]) & F.col("category_id").isNotNull()).select(
-        F.when(F.col("action") == "rename", F.lit(1)).otherwise(F.lit(2)).alias("_tag"),
-        F.col("category_id").alias("id"), "nome", "requested_at", "change_id",
-        F.lit(None).cast("timestamp_ntz").alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("updated_at"))
-    events = existing.unionByName(adds).unionByName(other)
-    ordered = events.repartition(1).sortWithinPartitions(F.col("requested_at").asc_nulls_first(), "change_id", "_tag")
-    return ordered.mapInPandas(_fold_category_events, _CATEGORY_EVENT)
+        "change_id", "id", "nome", "requested_at")
+    return category_ops.category_history(changes, categories, adds)
 
 
 def change_categories(changes: DataFrame, categories: DataFrame, locations: DataFrame) -> DataFrame:

@@ -72,8 +72,10 @@ def take_ranked(df: DataFrame, order: list[Column], k: int, name: str = "rank",
     return ranked
 
 
-def running_total(df: DataFrame, keys: list[str], order: list[Column], value: str, name: str) -> DataFrame:
-    """Per-key running sum of ``value`` in ``order`` (which must be total within a key).
+def running_total(df: DataFrame, keys: list[str], order: list[Column], value: str | list[str],
+                  name: str | list[str]) -> DataFrame:
+    """Per-key running sum of ``value`` in ``order`` (which must be total within a key);
+    several value columns may be summed at once (``value`` and ``name`` as lists).
 
     A window partitioned by the key would stream a hot key through one task. Here
     the rows are range-partitioned in (key, order), so a hot key is spread over
@@ -81,17 +83,21 @@ def running_total(df: DataFrame, keys: list[str], order: list[Column], value: st
     most one partition's rows, the slice totals (a few rows per key) give each
     slice its offset, and the offset is added back by a join on (partition, key).
     """
+    values = [value] if isinstance(value, str) else list(value)
+    names = [name] if isinstance(name, str) else list(name)
     full = [F.col(k).asc() for k in keys] + order
     tagged = _stable(
         df.orderBy(*full)
         .withColumn("_pid", F.shiftright(F.monotonically_increasing_id(), _LOCAL_BITS))
     )
     w_local = Window.partitionBy("_pid", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = tagged.withColumn("_local", F.sum(value).over(w_local))
-    slices = tagged.groupBy("_pid", *keys).agg(F.sum(value).alias("_slice"))
+    local = tagged.withColumns({f"_local{i}": F.sum(v).over(w_local) for i, v in enumerate(values)})
+    slices = tagged.groupBy("_pid", *keys).agg(*[F.sum(v).alias(f"_slice{i}") for i, v in enumerate(values)])
     w_off = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select("_pid", *keys, F.sum("_slice").over(w_off).alias("_off"))
-    out = local.join(offsets, ["_pid", *keys]).withColumn(
-        name, F.col("_local") + F.coalesce(F.col("_off"), F.lit(0).cast(df.schema[value].dataType))
-    )
-    return out.drop("_pid", "_local", "_off")
+    offsets = slices.select("_pid", *keys, *[F.sum(f"_slice{i}").over(w_off).alias(f"_off{i}")
+                                             for i in range(len(values))])
+    out = local.join(offsets, ["_pid", *keys])
+    for i, (v, n) in enumerate(zip(values, names)):
+        zero = F.lit(0).cast(df.schema[v].dataType)
+        out = out.withColumn(n, F.col(f"_local{i}") + F.coalesce(F.col(f"_off{i}"), zero))
+    return out.drop("_pid", *[f"_{p}{i}" for p in ("local", "off") for i in range(len(values))])

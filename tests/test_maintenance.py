@@ -8,6 +8,8 @@ import re
 from collections import defaultdict
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stockledger.functions.text import fold_text
@@ -132,3 +134,24 @@ def test_consolidation_matches_brute_force(spark, data_root):
     t = Tables(spark, f"{data_root}/odd")
     got = {r.id: r.canonical_id for r in consolidate.consolidate_item_names(t.stock_items).collect()}
     assert got == _brute_canonical([(r.id, r.nome) for r in t.stock_items.collect()])
+
+
+EVENTS = st.lists(st.tuples(st.sampled_from(["add", "rename", "rename", "rename", "delete"]), st.integers(1, 6),
+                            st.sampled_from(["A", "B", "C", "D", None, ""])), min_size=1, max_size=25)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(events=EVENTS)
+def test_category_changes_match_replay_on_crowded_names(spark, events):
+    # Made-up change requests over four names, so renames often collide, swap
+    # names, reuse freed names or target deleted categories.
+    from stockledger.schema import CATALOG_CHANGES, CATEGORIES, LOCATIONS
+
+    t0 = dt.datetime(2024, 1, 1)
+    cats = spark.createDataFrame([(1, "A", t0, t0), (2, "B", t0, t0), (3, "C", t0, t0)], CATEGORIES)
+    locs = spark.createDataFrame([], LOCATIONS)
+    rows = [(i, "category", action, None, None, cid, name, None, t0 + dt.timedelta(minutes=i // 2))
+            for i, (action, cid, name) in enumerate(events, 1)]
+    changes = spark.createDataFrame(rows, CATALOG_CHANGES)
+    got = {r.id: r.nome for r in maintenance.change_categories(changes, cats, locs).collect()}
+    assert got == _category_replay(changes.collect(), cats.collect(), [])
