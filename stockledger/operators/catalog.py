@@ -26,24 +26,29 @@ def items_with_category(items: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def _search(items: DataFrame, categories: DataFrame, term: str | None, category: str | None) -> DataFrame:
+def _search(items: DataFrame, categories: DataFrame, term: str | None, category: str | None,
+            wildcards: bool = False) -> DataFrame:
     rows = current_category(items.where(_is_true("ativo")).drop("categoria"), categories)
     if term is not None and term != "":
-        t = F.lit(term.lower())
-        rows = rows.where(
-            F.coalesce(F.lower("nome").contains(t), F.lit(False))
-            | F.coalesce(F.lower("category_name").contains(t), F.lit(False))
-        )
+        if wildcards:
+            # '%' and '_' in the term act as SQL wildcards (the older screen's behaviour).
+            pattern = "%" + term.lower() + "%"
+            name_hit, cat_hit = F.lower("nome").like(pattern), F.lower("category_name").like(pattern)
+        else:
+            t = F.lit(term.lower())
+            name_hit, cat_hit = F.lower("nome").contains(t), F.lower("category_name").contains(t)
+        rows = rows.where(F.coalesce(name_hit, F.lit(False)) | F.coalesce(cat_hit, F.lit(False)))
     if category is not None:
         rows = rows.where(F.col("category_name") == F.lit(category))
     return rows.withColumnRenamed("category_name", "categoria")
 
 
 def search_items(items: DataFrame, categories: DataFrame, term: str | None = None,
-                 category: str | None = None) -> DataFrame:
+                 category: str | None = None, wildcards: bool = False) -> DataFrame:
     """Active items whose name or current category name contains ``term`` (a literal
-    substring, case ignored, accents kept), optionally within one category name."""
-    return _search(items, categories, term, category).select("id", "nome", "categoria")
+    substring, case ignored, accents kept; with ``wildcards`` a LIKE pattern),
+    optionally within one category name."""
+    return _search(items, categories, term, category, wildcards).select("id", "nome", "categoria")
 
 
 def page_items(items: DataFrame, categories: DataFrame, term: str | None = None, category: str | None = None,
@@ -55,9 +60,11 @@ def page_items(items: DataFrame, categories: DataFrame, term: str | None = None,
 
 
 def item_stock_status(items: DataFrame, categories: DataFrame, movements: DataFrame, term: str | None = None,
-                      category: str | None = None, status: str = "all", store_id: int = STORE_ID) -> DataFrame:
+                      category: str | None = None, status: str = "all", store_id: int = STORE_ID,
+                      offset: int = 0, limit: int | None = None) -> DataFrame:
     """Search results with the store balance and 'REPOR' / 'OK'; the status filter
-    applies to the whole result before it is numbered."""
+    applies to the whole result before it is numbered, so a page (``offset``,
+    ``limit``) is never short because of the filter."""
     rows = _search(items, categories, term, category)
     store = location_balance(movements, store_id).withColumnRenamed("item_id", "id")
     rows = rows.join(store, "id", "left").withColumn(
@@ -76,7 +83,11 @@ def item_stock_status(items: DataFrame, categories: DataFrame, movements: DataFr
         rows = rows.where(F.col("status") == "OK")
     elif status != "all":
         raise ValueError(f"unknown status filter {status!r}")
-    ranked = with_position(rows, [F.col("nome").asc(), F.col("id").asc()])
+    order = [F.col("nome").asc(), F.col("id").asc()]
+    if limit is None:
+        ranked = with_position(rows, order)
+    else:
+        ranked = take_ranked(rows, order, limit, "position", offset, "bigint")
     return ranked.select("position", "id", "nome", "store_balance", "quantidade_minima", "status")
 
 

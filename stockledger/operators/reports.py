@@ -19,7 +19,7 @@ from stockledger.operators.history import NO_FILTER, HistoryFilter, filter_movem
 from stockledger.operators.ledger import item_totals, movement_legs
 from stockledger.operators.names import item_name, location_name
 from stockledger.operators.positions import take_ranked, with_position
-from stockledger.schema import BALANCE, LABEL_NONE, PERDA, QTY
+from stockledger.schema import APARTAMENTO, BALANCE, LABEL_NONE, PERDA, QTY
 
 _ROW = ["id", "item_id", "origem_id", "destino_id", "quantidade", "tipo", "created_at"]
 
@@ -49,8 +49,10 @@ def _item_losses(m: DataFrame) -> DataFrame:
     )
 
 
-def _location_touches(m: DataFrame) -> DataFrame:
+def _location_touches(m: DataFrame, apartments: DataFrame | None = None) -> DataFrame:
     legs = movement_legs(m, extra=["id", "created_at"])
+    if apartments is not None:
+        legs = legs.join(apartments, "location_id", "left_semi")
     return legs.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("touches"),
         F.max(seen_key(is_source=F.col("is_source"))).alias("seen"),
@@ -66,9 +68,13 @@ def loss_report(movements: DataFrame, items: DataFrame, flt: HistoryFilter = NO_
     return ranked.select("rank", "item_id", "nome", "quantity_lost", "occurrences")
 
 
-def location_turnover(movements: DataFrame, flt: HistoryFilter = NO_FILTER) -> DataFrame:
-    """How many movement ends touch each location (a self-move counts twice)."""
+def location_turnover(movements: DataFrame, flt: HistoryFilter = NO_FILTER,
+                      locations: DataFrame | None = None) -> DataFrame:
+    """How many movement ends touch each location (a self-move counts twice); the
+    store included unless ``locations`` is given, which keeps apartments only."""
     legs = movement_legs(_filtered(movements, flt))
+    if locations is not None:
+        legs = legs.join(_apartment_ids(locations), "location_id", "left_semi")
     return legs.groupBy("location_id").agg(F.count(F.lit(1)).alias("touches"))
 
 
@@ -88,10 +94,16 @@ def _leader(grouped: DataFrame, key: str, metric: str, out: str) -> DataFrame:
     return grouped.agg(F.max_by(F.col(key), F.struct(F.col(metric), F.col("seen"))).alias(out))
 
 
+def _apartment_ids(locations: DataFrame) -> DataFrame:
+    return locations.where(F.col("tipo") == F.lit(APARTAMENTO)).select(F.col("id").alias("location_id"))
+
+
 def period_summary(movements: DataFrame, items: DataFrame, locations: DataFrame,
-                   flt: HistoryFilter = NO_FILTER) -> DataFrame:
+                   flt: HistoryFilter = NO_FILTER, apartments_only: bool = False) -> DataFrame:
     """One row: movement count, total lost, most-moved item, most-lost item and
-    busiest location of the filtered history, with names ('-' when none)."""
+    busiest location of the filtered history, with names ('-' when none). The
+    busiest location may be the store; ``apartments_only`` restricts it to
+    locations of kind 'APARTAMENTO'."""
     m = _filtered(movements, flt)
     counts = m.agg(
         F.count(F.lit(1)).alias("movement_count"),
@@ -100,7 +112,8 @@ def period_summary(movements: DataFrame, items: DataFrame, locations: DataFrame,
     )
     top_item = _leader(_item_counts(m), "item_id", "movement_count", "top_item_id")
     top_lost = _leader(_item_losses(m), "item_id", "quantity_lost", "top_lost_item_id")
-    top_loc = _leader(_location_touches(m), "location_id", "touches", "top_location_id")
+    apartments = _apartment_ids(locations) if apartments_only else None
+    top_loc = _leader(_location_touches(m, apartments), "location_id", "touches", "top_location_id")
     row = side_by_side(counts, top_item, top_lost, top_loc)
     row = item_name(row, items, "top_item_id", "top_item_name", none_label=LABEL_NONE)
     row = item_name(row, items, "top_lost_item_id", "top_lost_item_name", none_label=LABEL_NONE)
@@ -110,9 +123,10 @@ def period_summary(movements: DataFrame, items: DataFrame, locations: DataFrame,
 
 
 def report_alerts(movements: DataFrame, items: DataFrame, locations: DataFrame,
-                  flt: HistoryFilter = NO_FILTER) -> DataFrame:
+                  flt: HistoryFilter = NO_FILTER, apartments_only: bool = False) -> DataFrame:
     """Annotations: the period's losses, active items whose overall stock (whole
-    ledger, unfiltered) is strictly below their minimum, and the busiest location."""
+    ledger, unfiltered) is strictly below their minimum, and the busiest location
+    (an apartment, with ``apartments_only``)."""
     m = _filtered(movements, flt)
     lost = _losses(m).agg(F.sum("quantidade").cast(BALANCE).alias("value")).where(F.col("value") > 0)
     loss_rows = lost.select(
@@ -135,7 +149,7 @@ def report_alerts(movements: DataFrame, items: DataFrame, locations: DataFrame,
                         F.col("quantidade_minima").cast("string")).alias("message"),
     )
     busiest = (
-        _location_touches(m)
+        _location_touches(m, _apartment_ids(locations) if apartments_only else None)
         .agg(F.max_by(F.struct("location_id", "touches"), F.struct("touches", "seen")).alias("b"))
         .where(F.col("b").isNotNull())
         .select(F.col("b.location_id").alias("location_id"), F.col("b.touches").alias("touches"))

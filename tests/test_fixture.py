@@ -154,3 +154,23 @@ def test_stock_at_date(t):
     _, _, _, m = t
     got = {(r.item_id, r.location_id): r.balance for r in ledger.balances_at_date(m, "2024-01-02").collect()}
     assert got == {(1, 1): D("2"), (1, 2): D("3"), (2, 1): D("8"), (2, 2): D("12")}
+
+
+def test_search_with_wildcards(t):
+    cats, items, _, _ = t
+    assert sorted(r.nome for r in catalog.search_items(items, cats, "c_p", wildcards=True).collect()) == ["Copo"]
+    assert catalog.search_items(items, cats, "c_p").count() == 0
+
+
+def test_busiest_apartment_skips_the_store(t):
+    _, items, locs, m = t
+    assert reports.period_summary(m, items, locs, apartments_only=True).first().top_location_name == "Apto 10"
+    few = HistoryFilter(item_id=5)
+    assert reports.period_summary(m, items, locs, few).first().top_location_name == "Inventário Geral"
+    assert reports.period_summary(m, items, locs, few, apartments_only=True).first().top_location_name == "Apto 10"
+
+
+def test_status_page_is_filtered_first(t):
+    cats, items, _, m = t
+    page = catalog.item_stock_status(items, cats, m, status="below", offset=2, limit=2).orderBy("position").collect()
+    assert [(r.position, r.nome) for r in page] == [(3, "Panela"), (4, "Toalha")]
