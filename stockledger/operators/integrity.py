@@ -22,8 +22,17 @@ def _rows(df: DataFrame, rule: str, table: str, column: str, value) -> DataFrame
                      F.lit(column).alias("column_name"), value.cast("string").alias("value"))
 
 
+def row_fingerprint(df: DataFrame) -> F.Column:
+    """128 bits summarising a whole row: two independent 64-bit hashes over every
+    column and its null marker (so (1, null) and (null, 1) differ). Comparing
+    fingerprints instead of rows keeps the shuffle to (id, fingerprint)."""
+    parts = [x for c in df.columns for x in (F.col(c), F.col(c).isNull())]
+    return F.struct(F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit("salt"), *parts).alias("h2"))
+
+
 def _duplicate_ids(df: DataFrame, table: str) -> DataFrame:
-    groups = df.groupBy("id").agg(F.count_distinct(F.struct(*df.columns)).alias("_variants"))
+    groups = df.select("id", row_fingerprint(df).alias("_fp")).groupBy("id").agg(
+        F.count_distinct("_fp").alias("_variants"))
     return _rows(groups.where(F.col("_variants") > 1), "duplicate_id", table, "id", F.col("id"))
 
 

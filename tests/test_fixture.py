@@ -174,3 +174,14 @@ def test_status_page_is_filtered_first(t):
     cats, items, _, m = t
     page = catalog.item_stock_status(items, cats, m, status="below", offset=2, limit=2).orderBy("position").collect()
     assert [(r.position, r.nome) for r in page] == [(3, "Panela"), (4, "Toalha")]
+
+
+def test_differing_copies_are_duplicate_ids(spark, t):
+    from stockledger.operators.integrity import integrity_violations
+
+    cats, items, locs, m = t
+    # A made-up second row for movement 3 that differs only by a null note vs an
+    # empty one, and an exact copy of movement 4 that must not be reported.
+    extra = m.where("id = 3").withColumn("observacao", F.lit("")).unionByName(m.where("id = 4"))
+    rows = integrity_violations(cats, items, locs, m.unionByName(extra)).where("rule = 'duplicate_id'").collect()
+    assert [(r.table_name, r.row_id) for r in rows] == [("movements", 3)]
