@@ -1,4 +1,5 @@
-"""A small hand-checked ledger: six items, four locations, eleven movements.
+"""A small hand-checked ledger, made up for the tests: six items, four locations,
+eleven movements.
 
 Location 1 is the store; 'GERAL' stands in for its kind. Movement 10 overdraws
 item 1 at location 3; movement 11 is a self-move; items 3 and 6 never move."""
