@@ -235,10 +235,12 @@ def change_categories(changes: DataFrame, categories: DataFrame, locations: Data
     return h.where(F.col("deleted_at").isNull()).select("id", "nome", "created_at", "updated_at")
 
 
-def carry_categories_to_items(items: DataFrame, changes: DataFrame, history: DataFrame) -> DataFrame:
+def carry_categories_to_items(items: DataFrame, changes: DataFrame, history: DataFrame,
+                              keep_later: bool = False) -> DataFrame:
     """Items after category changes: a deleted category's items lose id and text; a
     renamed category's items take its final name. updated_at becomes the time of
-    the deletion or of the last effective rename."""
+    the deletion or of the last effective rename (or stays, with ``keep_later``,
+    when the item itself changed later)."""
     h = history.select(F.col("id").alias("_hid"), F.col("nome").alias("_hname"), "deleted_at", "renamed_at")
     j = items.join(h, items["category_id"] == h["_hid"], "left")
     deleted = F.col("deleted_at").isNotNull()
@@ -248,10 +250,17 @@ def carry_categories_to_items(items: DataFrame, changes: DataFrame, history: Dat
         F.when(deleted, F.lit(None).cast("string")).when(renamed, F.col("_hname")).otherwise(F.col("categoria")).alias("categoria"),
         F.when(deleted, F.lit(None).cast("bigint")).otherwise(F.col("category_id")).alias("category_id"),
         "quantidade_minima", "ativo", "created_at",
-        F.when(deleted, F.col("deleted_at")).when(renamed, F.col("renamed_at")).otherwise(F.col("updated_at")).alias("updated_at"),
+        _stamp(F.when(deleted, F.col("deleted_at")).when(renamed, F.col("renamed_at")), keep_later),
     )
 
 
+def _stamp(change_time: Column, keep_later: bool) -> Column:
+    stamped = F.coalesce(change_time, F.col("updated_at"))
+    if keep_later:
+        stamped = F.greatest(stamped, F.col("updated_at"))
+    return stamped.alias("updated_at")
+
+
 def _extend_categories(categories: DataFrame, names: DataFrame) -> DataFrame:
     """Categories plus one new row per distinct name in ``names.nome`` not already a
     category, numbered after the largest id in binary order of the name."""

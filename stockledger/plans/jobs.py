@@ -204,13 +204,14 @@ def apply_catalog_changes(spark: SparkSession, tables_dir: str, out_dir: str | N
     toggles = maintenance.toggle_flags(ch, items, locs)
     flags = toggles.select("entity", "id", F.col("ativo").alias("_a"), F.col("status_ocupacao").alias("_s"),
                            F.col("updated_at").alias("_u"))
+    # Each step stamps the rows it changes; a row changed by several keeps the latest time.
     items = items.join(flags.where("entity = 'item'").drop("entity", "_s"), "id", "left").select(
         "id", "nome", "categoria", "category_id", "quantidade_minima", F.col("_a").alias("ativo"), "created_at",
-        F.col("_u").alias("updated_at"))
-    items = maintenance.carry_categories_to_items(items, ch, hist)
+        F.greatest("_u", "updated_at").alias("updated_at"))
+    items = maintenance.carry_categories_to_items(items, ch, hist, keep_later=True)
     locs = locs.join(flags.where("entity = 'location'").drop("entity"), "id", "left").select(
         "id", "nome", "tipo", F.col("_s").alias("status_ocupacao"), F.col("_a").alias("ativo"), "created_at",
-        F.col("_u").alias("updated_at"))
+        F.greatest("_u", "updated_at").alias("updated_at"))
     write_table(cats, f"{out}/categories")
     write_table(items, f"{out}/stock_items")
     write_table(locs, f"{out}/locations")
