@@ -35,7 +35,7 @@ def _search(items: DataFrame, categories: DataFrame, term: str | None, category:
             pattern = "%" + term.lower() + "%"
             name_hit, cat_hit = F.lower("nome").like(pattern), F.lower("category_name").like(pattern)
         else:
-            t = F.lit(term.lower())
+            t = F.lower(F.lit(term))
             name_hit, cat_hit = F.lower("nome").contains(t), F.lower("category_name").contains(t)
         rows = rows.where(F.coalesce(name_hit, F.lit(False)) | F.coalesce(cat_hit, F.lit(False)))
     if category is not None:
@@ -114,7 +114,7 @@ def list_categories(categories: DataFrame) -> DataFrame:
 def _apartments(locations: DataFrame, term: str | None, mode: str) -> DataFrame:
     rows = locations.where(F.col("tipo") == F.lit(APARTAMENTO))
     if term is not None and term != "":
-        rows = rows.where(F.lower("nome").contains(F.lit(term.lower())))
+        rows = rows.where(F.lower("nome").contains(F.lower(F.lit(term))))
     active = _is_true("ativo")
     if mode == "occupied":
         rows = rows.where(active & (F.col("status_ocupacao") == F.lit(OCUPADO)))
