@@ -31,7 +31,7 @@ def _search(items: DataFrame, categories: DataFrame, term: str | None, category:
     rows = current_category(items.where(_is_true("ativo")).drop("categoria"), categories)
     if term is not None and term != "":
         if wildcards:
-            # '%' and '_' in the term act as SQL wildcards (the older screen's behaviour).
+            # '%' and '_' in the term act as SQL LIKE wildcards.
             pattern = "%" + term.lower() + "%"
             name_hit, cat_hit = F.lower("nome").like(pattern), F.lower("category_name").like(pattern)
         else:

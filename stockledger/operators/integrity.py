@@ -1,4 +1,4 @@
-"""Audit of the constraints the original relational schema enforced.
+"""Audit of the constraints of the relational schema the tables come from.
 
 Files enforce no keys, so the primary keys, unique names, required columns and
 foreign keys become a table of violations (rule, table_name, row_id,
