@@ -13,10 +13,12 @@ opening balances, aggregated by Spark beforehand.
 
 from __future__ import annotations
 
+import sys
 from decimal import Decimal
 from typing import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
@@ -26,6 +28,10 @@ from stockledger.functions.quantity import parse_quantity
 from stockledger.operators.validation import apply_movement_defaults, balances_for_pairs, movement_row_errors
 from stockledger.schema import BALANCE, ERRORS, FORM_MOVEMENT, OUTGOING_KINDS, STORE_ID
 
+# The fold runs in Python workers; shipping this module's code with the task means
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ADMISSION_SCHEMA = StructType([
     StructField("request_id", LongType()),
     StructField("accepted", BooleanType()),
