@@ -27,8 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.operators.ledger import per_key_position
-from stockledger.operators.positions import _stable, running_total, with_position
+from stockledger.operators.positions import checkpointed, per_key_position, running_total, with_position
 
 
 def _events(changes: DataFrame, categories: DataFrame, accepted_adds: DataFrame) -> DataFrame:
@@ -38,7 +37,7 @@ def _events(changes: DataFrame, categories: DataFrame, accepted_adds: DataFrame)
     cc = changes.where(F.col("entity") == "category")
     numbered = with_position(cc, [F.col("requested_at").asc(), F.col("change_id").asc()], "pos").select(
         "pos", "change_id", "requested_at", "action", F.col("category_id").alias("id"), "nome")
-    numbered = _stable(numbered)
+    numbered = checkpointed(numbered)
     adds = numbered.join(accepted_adds.select("change_id", F.col("id").alias("_new")), "change_id").select(
         "pos", "requested_at", F.lit("init").alias("kind"), F.col("_new").alias("id"), "nome")
     other = numbered.where(F.col("action").isin("rename", "delete") & F.col("id").isNotNull()).select(
@@ -94,17 +93,17 @@ def category_history(changes: DataFrame, categories: DataFrame, accepted_adds: D
 
     ``accepted_adds`` holds (change_id, id, nome, requested_at) of the validated
     adds with their new ids."""
-    events = _stable(_events(changes, categories, accepted_adds))
-    life = _stable(_lifetimes(events))
+    events = checkpointed(_events(changes, categories, accepted_adds))
+    life = checkpointed(_lifetimes(events))
     inits = events.where(F.col("kind") == "init")
     renames = events.where(F.col("kind") == "rename").join(life, "id").where(
         F.col("nome").isNotNull() & (F.col("created") < F.col("pos"))
         & (F.col("deleted").isNull() | (F.col("deleted") > F.col("pos")))
     ).select("pos", "requested_at", "id", "nome")
-    renames = _stable(renames.withColumn("ok", F.lit(True)))
+    renames = checkpointed(renames.withColumn("ok", F.lit(True)))
     while True:
         conflicts = _conflicts(_intervals(inits, renames, life), renames)
-        nxt = _stable(renames.drop("ok").join(conflicts, "pos").select(
+        nxt = checkpointed(renames.drop("ok").join(conflicts, "pos").select(
             "pos", "requested_at", "id", "nome", (~F.col("conflict")).alias("ok")))
         changed = nxt.join(renames.select("pos", F.col("ok").alias("_was")), "pos").where(
             F.col("ok") != F.col("_was")).limit(1).count()

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.functions.text import fold_name
-from stockledger.operators.positions import _stable
+from stockledger.operators.positions import checkpointed
 
 MAX_EDITS = 2
 _SEGMENTS = MAX_EDITS + 1
@@ -91,14 +91,14 @@ def connected_min_labels(vertices: DataFrame, edges: DataFrame, max_rounds: int
     label changes (one count per round)."""
     und = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-    und = _stable(und)
-    labels = _stable(vertices.select(F.col("v"), F.col("v").alias("label")))
+    und = checkpointed(und)
+    labels = checkpointed(vertices.select(F.col("v"), F.col("v").alias("label")))
     for _ in range(max_rounds):
         offered = und.join(labels.withColumnRenamed("v", "src"), "src").groupBy(F.col("dst").alias("v")).agg(
             F.min("label").alias("_offer"))
         nxt = labels.join(offered, "v", "left").select(
             "v", F.least("label", F.coalesce("_offer", "label")).alias("label"))
-        nxt = _stable(nxt)
+        nxt = checkpointed(nxt)
         changed = nxt.join(labels.withColumnRenamed("label", "_old"), "v").where(
             F.col("label") != F.col("_old")).limit(1).count()
         labels = nxt
@@ -113,7 +113,7 @@ def consolidate_item_names(items: DataFrame) -> DataFrame:
     reps = f.groupBy("folded", "digits").agg(F.min("id").alias("rep"))
     members = f.join(reps, ["folded", "digits"], "left").select(
         "id", F.coalesce("rep", "id").alias("rep"))
-    names = _stable(reps.where(F.col("folded").isNotNull()))
+    names = checkpointed(reps.where(F.col("folded").isNotNull()))
     edges = similar_pairs(names)
     labels = connected_min_labels(names.select(F.col("rep").alias("v")), edges)
     return members.join(labels.withColumnRenamed("v", "rep"), "rep", "left").select(

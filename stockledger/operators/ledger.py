@@ -18,8 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.functions.dates import period_predicate
 from stockledger.functions.ledger import is_place, leg_structs
-from stockledger.operators.positions import with_position
+from stockledger.operators.names import item_name, location_name
+from stockledger.operators.positions import per_key_position, running_total, with_position
 from stockledger.schema import BALANCE, QTY, STORE_ID
 
 LEG_COLUMNS = ["id", "item_id", "origem_id", "destino_id", "quantidade"]
@@ -63,8 +65,6 @@ def balances_at_date(movements: DataFrame, as_of) -> DataFrame:
     """(item_id, location_id, balance) as it stood at the end of calendar day
     ``as_of``: only movements created before the next midnight count. Movements
     without a time cannot be placed in the history and are left out."""
-    from stockledger.functions.dates import period_predicate
-
     return balances(movements.where(period_predicate(F.col("created_at"), None, as_of)))
 
 
@@ -129,8 +129,6 @@ def running_balance(movements: DataFrame) -> DataFrame:
     first, id) order, and whether a movement left its source below zero. The store
     and a hot item make a few (item, location) pairs very long, so the running sum
     is the skew-safe ``running_total``, not a window per pair."""
-    from stockledger.operators.positions import running_total
-
     deltas = movement_deltas(movements)
     order = [F.col("created_at").asc_nulls_first(), F.col("movement_id").asc()]
     out = running_total(deltas, ["item_id", "location_id"], order, "delta", "balance_after")
@@ -169,14 +167,6 @@ def location_stock(movements: DataFrame, items: DataFrame, categories: DataFrame
     )
 
 
-def per_key_position(rows: DataFrame, key: str, order: list[Column], name: str = "position") -> DataFrame:
-    """1-based place within ``key`` in ``order`` (whose first column is ``key``),
-    computed from global positions so a hot key is spread over many tasks."""
-    ranked = with_position(rows, order, "_g")
-    first = ranked.groupBy(key).agg(F.min("_g").alias("_g0"))
-    return ranked.join(first, key).withColumn(name, F.col("_g") - F.col("_g0") + 1).drop("_g", "_g0")
-
-
 def stock_sections(stock: DataFrame) -> DataFrame:
     """Mark where a new upper-cased category section starts in each location's list.
     The previous row is found by an equi-join on (location, position - 1), which a
@@ -192,8 +182,6 @@ def stock_sections(stock: DataFrame) -> DataFrame:
 
 def negative_balances(movements: DataFrame, items: DataFrame, locations: DataFrame) -> DataFrame:
     """Pairs whose balance is below zero, with names, largest shortfall first."""
-    from stockledger.operators.names import item_name, location_name
-
     neg = balances(movements).where(F.col("balance") < 0)
     named = location_name(item_name(neg, items, "item_id", "item_name"), locations, "location_id", "location_name")
     ranked = with_position(named, [F.col("balance").asc(), F.col("item_id").asc(), F.col("location_id").asc()], "rank")

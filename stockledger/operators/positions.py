@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
-def _stable(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once with a reliable checkpoint in the session's shared
     checkpoint folder. Range bounds are sampled from shuffle output whose row order
     varies between evaluations, so a plan that reads the same sorted rows twice must
@@ -36,7 +36,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
         w = Window.partitionBy(*partition_by).orderBy(*order)
         return df.withColumn(name, F.row_number().over(w).cast("bigint"))
 
-    tagged = _stable(
+    tagged = checkpointed(
         df.orderBy(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
@@ -57,6 +57,14 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     )
 
 
+def per_key_position(rows: DataFrame, key: str, order: list[Column], name: str = "position") -> DataFrame:
+    """1-based place within ``key`` in ``order`` (whose first column is ``key``),
+    computed from global positions so a hot key is spread over many tasks."""
+    ranked = with_position(rows, order, "_g")
+    first = ranked.groupBy(key).agg(F.min("_g").alias("_g0"))
+    return ranked.join(first, key).withColumn(name, F.col("_g") - F.col("_g0") + 1).drop("_g", "_g0")
+
+
 def take_ranked(df: DataFrame, order: list[Column], k: int, name: str = "rank",
                 offset: int = 0, rank_type: str = "int") -> DataFrame:
     """The rows at places ``offset+1 .. offset+k`` of ``order``, with their place.
@@ -86,7 +94,7 @@ def running_total(df: DataFrame, keys: list[str], order: list[Column], value: st
     values = [value] if isinstance(value, str) else list(value)
     names = [name] if isinstance(name, str) else list(name)
     full = [F.col(k).asc() for k in keys] + order
-    tagged = _stable(
+    tagged = checkpointed(
         df.orderBy(*full)
         .withColumn("_pid", F.shiftright(F.monotonically_increasing_id(), _LOCAL_BITS))
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stockledger.operators import (admission, catalog, history, integrity, ledger, maintenance, reorder, reports,
                                    validation)
 from stockledger.operators.history import NO_FILTER, HistoryFilter
+from stockledger.operators.positions import per_key_position
 from stockledger.schema import BALANCE, LABEL_NO_ITEMS, MOVEMENTS, STORE_ID
 from stockledger.sources.output import new_run_dir, write_csv, write_table
 from stockledger.sources.tables import Tables
@@ -125,7 +126,7 @@ def apartment_stock_rows(movements: DataFrame, items: DataFrame, categories: Dat
     active = catalog.items_with_category(items.where(F.col("ativo") == F.lit(True)), categories).select(
         F.col("id").alias("item_id"), F.col("nome").alias("item"), F.col("category_label").alias("categoria"))
     rows = bal.join(active, "item_id")
-    ranked = ledger.per_key_position(
+    ranked = per_key_position(
         rows, "location_id", [F.col("location_id").asc(), F.col("item").asc(), F.col("item_id").asc()])
     stocked = ranked.select("location_id", "position", "item_id", "item", "categoria",
                             F.col("balance").alias("quantidade"))
