@@ -22,7 +22,7 @@ from stockledger.functions.dates import period_predicate
 from stockledger.functions.ledger import is_place, leg_structs
 from stockledger.operators.names import item_name, location_name
 from stockledger.operators.positions import per_key_position, running_total, with_position
-from stockledger.schema import BALANCE, QTY, STORE_ID
+from stockledger.schema import APARTAMENTO, BALANCE, QTY, STORE_ID
 
 LEG_COLUMNS = ["id", "item_id", "origem_id", "destino_id", "quantidade"]
 
@@ -68,6 +68,26 @@ def balances_at_date(movements: DataFrame, as_of) -> DataFrame:
     return balances(movements.where(period_predicate(F.col("created_at"), None, as_of)))
 
 
+def stale_stock(movements: DataFrame, locations: DataFrame, min_days: int = 180, as_of=None) -> DataFrame:
+    """Positive balances held at apartments whose last movement at that place is at
+    least ``min_days`` days old on ``as_of`` (default: the newest movement time in
+    the ledger, so the result depends on the data alone). Pairs whose movements all
+    lack a time are listed with a null age. For checks before a new tenancy.
+
+    One pass over the legs gives balance and last movement time per pair (partial
+    aggregates); apartments are kept by a semi-join."""
+    legs = movement_legs(distinct_movements(movements, LEG_COLUMNS + ["created_at"]), extra=["created_at"])
+    per_pair = legs.groupBy("item_id", "location_id").agg(
+        F.sum("delta").cast(BALANCE).alias("balance"), F.max("created_at").alias("last_moved_at"))
+    apartments = locations.where(F.col("tipo") == F.lit(APARTAMENTO)).select(F.col("id").alias("location_id"))
+    held = per_pair.where(F.col("balance") > 0).join(apartments, "location_id", "left_semi")
+    if as_of is None:
+        as_of = movements.agg(F.max("created_at")).first()[0]
+    age = F.datediff(F.lit(as_of).cast("date"), F.col("last_moved_at").cast("date"))
+    return held.withColumn("days_idle", age).where(F.col("days_idle").isNull() | (F.col("days_idle") >= min_days)) \
+        .select("location_id", "item_id", "balance", "last_moved_at", "days_idle")
+
+
 def location_balance(movements: DataFrame, location_id: int = STORE_ID) -> DataFrame:
     """(item_id, balance) at one location, e.g. the central store. Conditional sums
     over the movements that touch it; no legs are materialised."""

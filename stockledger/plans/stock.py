@@ -28,6 +28,12 @@ def stock_at_date(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame
     return ledger.balances_at_date(Tables(spark, tables_dir).movements, as_of)
 
 
+def stale_stock(spark: SparkSession, tables_dir: str, min_days: int = 180) -> DataFrame:
+    """Stock sitting unmoved at apartments for at least ``min_days`` days."""
+    t = Tables(spark, tables_dir)
+    return ledger.stale_stock(t.movements, t.locations, min_days)
+
+
 def total_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overall stock of every catalog item, inactive included."""
     t = Tables(spark, tables_dir)

@@ -185,3 +185,24 @@ def test_differing_copies_are_duplicate_ids(spark, t):
     extra = m.where("id = 3").withColumn("observacao", F.lit("")).unionByName(m.where("id = 4"))
     rows = integrity_violations(cats, items, locs, m.unionByName(extra)).where("rule = 'duplicate_id'").collect()
     assert [(r.table_name, r.row_id) for r in rows] == [("movements", 3)]
+
+
+def test_natural_order_edge_cases(spark):
+    from stockledger.schema import LOCATIONS
+
+    # Made-up apartment names: leading zeros tie by id, a 40-digit unit number
+    # compares by value, and a name that is a prefix of another sorts first.
+    names = ["Apto 10", "apto 007", "Apto 7", "Apto " + "9" * 40, "Apto " + "1" + "0" * 40, "Apto", "Apto 7B",
+             "apto 7b", "10 Apto", "Apto 2"]
+    t0 = fixture.T0
+    locs = spark.createDataFrame([(i + 1, n, "APARTAMENTO", "DISPONIVEL", True, t0, t0) for i, n in enumerate(names)],
+                                 LOCATIONS)
+    got = [r.nome for r in catalog.natural_sort_apartments(locs).orderBy("position").collect()]
+    assert got == ["10 Apto", "Apto", "Apto 2", "apto 007", "Apto 7", "Apto 7B", "apto 7b", "Apto 10",
+                   "Apto " + "9" * 40, "Apto " + "1" + "0" * 40]
+
+
+def test_stale_stock(t):
+    _, _, locs, m = t
+    got = {(r.item_id, r.location_id): r.days_idle for r in ledger.stale_stock(m, locs, min_days=2).collect()}
+    assert got == {(1, 2): 3, (4, 2): 2}

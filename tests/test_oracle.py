@@ -39,7 +39,7 @@ JOBS = {
     "upsert_items": requests.upsert_items, "stream_balances": streams.stream_balances,
     "stream_ledger_ingest": streams.stream_ledger_ingest, "stream_critical_items": streams.stream_critical_items,
     "stream_request_quarantine": streams.stream_request_quarantine, "amend_movements": requests.amend_movements,
-    "migrate_legacy_database": jobs.migrate_legacy_database,
+    "migrate_legacy_database": jobs.migrate_legacy_database, "stale_stock": stock.stale_stock,
 }
 # Reads a relational database that the tests do not build; checked through the entry module.
 NOT_HERE = {"import_database_tables"}
