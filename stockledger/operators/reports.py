@@ -103,18 +103,29 @@ def period_summary(movements: DataFrame, items: DataFrame, locations: DataFrame,
     """One row: movement count, total lost, most-moved item, most-lost item and
     busiest location of the filtered history, with names ('-' when none). The
     busiest location may be the store; ``apartments_only`` restricts it to
-    locations of kind 'APARTAMENTO'."""
+    locations of kind 'APARTAMENTO'.
+
+    One aggregate per item carries the movement count, the lost quantity and when
+    each was first met; the counts, the loss total and both item leaders are then
+    read from that grouped result, and the location leader from the legs."""
     m = _filtered(movements, flt)
-    counts = m.agg(
+    loss = F.col("tipo") == F.lit(PERDA)
+    per_item = m.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("movement_count"),
-        F.coalesce(F.sum(F.when(F.col("tipo") == F.lit(PERDA), F.col("quantidade"))), F.lit(0))
-        .cast(BALANCE).alias("total_lost"),
+        F.sum(F.when(loss, F.col("quantidade"))).cast(BALANCE).alias("quantity_lost"),
+        F.max(seen_key()).alias("seen"),
+        F.max(F.when(loss, seen_key())).alias("lost_seen"),
+    )
+    figures = per_item.agg(
+        F.coalesce(F.sum("movement_count"), F.lit(0)).cast("bigint").alias("movement_count"),
+        F.coalesce(F.sum("quantity_lost"), F.lit(0)).cast(BALANCE).alias("total_lost"),
+        F.max_by(F.col("item_id"), F.struct("movement_count", "seen")).alias("top_item_id"),
+        F.max_by(F.when(F.col("lost_seen").isNotNull(), F.col("item_id")),
+                 F.when(F.col("lost_seen").isNotNull(), F.struct("quantity_lost", "lost_seen"))).alias("top_lost_item_id"),
     )
-    top_item = _leader(_item_counts(m), "item_id", "movement_count", "top_item_id")
-    top_lost = _leader(_item_losses(m), "item_id", "quantity_lost", "top_lost_item_id")
     apartments = _apartment_ids(locations) if apartments_only else None
     top_loc = _leader(_location_touches(m, apartments), "location_id", "touches", "top_location_id")
-    row = side_by_side(counts, top_item, top_lost, top_loc)
+    row = side_by_side(figures, top_loc)
     row = item_name(row, items, "top_item_id", "top_item_name", none_label=LABEL_NONE)
     row = item_name(row, items, "top_lost_item_id", "top_lost_item_name", none_label=LABEL_NONE)
     row = location_name(row, locations, "top_location_id", "top_location_name")
