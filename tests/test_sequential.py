@@ -6,6 +6,8 @@ from collections import defaultdict
 from decimal import Decimal as D
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from stockledger.functions.quantity import parse_quantity
 from stockledger.operators import admission, ledger, maintenance, validation
@@ -181,3 +183,36 @@ def test_appended_ids_follow_the_ledger(spark, data_root):
                 if r.accepted}
     accepted |= {r.request_id for r in validation.validate_form_requests(t.movement_requests).collect() if r.accepted}
     assert {r.request_id for r in rows} == accepted
+
+
+REQUESTS = st.lists(st.tuples(st.integers(1, 2), st.sampled_from([None, 1, 2, 3]), st.sampled_from([None, 1, 2, 3]),
+                              st.integers(1, 8), st.sampled_from(["Transferência", "Perda", "Retorno", "Ajuste",
+                                                                  "Compra", "Doação"]),
+                              st.integers(0, 3)),
+                    min_size=1, max_size=40)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(reqs=REQUESTS)
+def test_admission_matches_replay_when_stock_is_tight(spark, reqs):
+    # Made-up requests on two items and three places with quantities close to the
+    # stock, so most outgoing requests cannot be decided by bounds alone.
+    from pyspark.sql import functions as F
+
+    _, _, _, m = fixture.tables(spark)
+    rows = [(i, "MOVIMENTACAO", None, item, o, d, str(q), kind, minute)
+            for i, (item, o, d, q, kind, minute) in enumerate(reqs, 1)]
+    req = fixture.requests(spark, rows)
+    got = {r.request_id: (r.accepted, r.source_balance_after, list(r.errors))
+           for r in admission.admit_movements(req, m).collect()}
+    base = validation.apply_movement_defaults(req)
+    checked = base.withColumn("_e", validation.movement_row_errors(base)).withColumn(
+        "qty", parse_quantity(F.col("quantidade"))).collect()
+    clean = [{"request_id": r.request_id, "requested_at": r.requested_at, "item_id": r.item_id,
+              "src": r.origem_id if r.origem_id not in (None, 0) else None,
+              "dst": r.destino_id if r.destino_id not in (None, 0) else None, "qty": r.qty, "tipo": r.tipo}
+             for r in checked if not r["_e"]]
+    opening = {(b.item_id, b.location_id): b.balance for b in ledger.balances(m).collect()}
+    want = _replay(clean, opening)
+    assert {k: v[:2] for k, v in got.items() if k in want} == want
+    assert all(got[r.request_id][0] is False for r in checked if r["_e"])
