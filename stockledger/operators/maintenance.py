@@ -98,11 +98,14 @@ def append_movements(requests: DataFrame, movements: DataFrame, store_id: int =
                        F.col("requested_at").alias("created_at"), F.col("requested_at").alias("updated_at"))
 
 
-def amend_movements(requests: DataFrame, movements: DataFrame, store_id: int = STORE_ID) -> DataFrame:
+def amend_movements(requests: DataFrame, movements: DataFrame, store_id: int = STORE_ID,
+                    accepted: DataFrame | None = None) -> DataFrame:
     """The next ledger: for each id named by an accepted amendment, the last one (in
     request order) replaces the six business fields, nulls included; created_at is
-    kept and updated_at becomes the request time."""
-    ok = validate_movements(requests, movements, store_id).where("accepted").select("request_id", "quantity")
+    kept and updated_at becomes the request time. ``accepted`` (request_id,
+    quantity) may pass amendments already validated, to avoid checking them twice."""
+    ok = accepted if accepted is not None else (
+        validate_movements(requests, movements, store_id).where("accepted").select("request_id", "quantity"))
     edits = apply_movement_defaults(requests.where(F.col("edit_of").isNotNull()), store_id).join(ok, "request_id")
     last = edits.groupBy(F.col("edit_of").alias("_eid")).agg(F.max_by(
         F.struct("item_id", "origem_id", "destino_id", "quantity", "tipo", "observacao", "requested_at"),

@@ -166,16 +166,19 @@ def record_movement_requests(spark: SparkSession, tables_dir: str, out_dir: str
     req, moves = t.movement_requests, t.movements
     new_move = admission.admit_movements(req, moves, store_id).select("request_id", "accepted", "errors")
     edits = validation.validate_movements(req.where(F.col("edit_of").isNotNull()), moves, store_id).select(
-        "request_id", "accepted", "errors")
+        "request_id", "quantity", "accepted", "errors")
+    write_table(edits, f"{out}/amendment_checks")
+    edits = spark.read.parquet(f"{out}/amendment_checks")
     forms = validation.validate_form_requests(req).select("request_id", "accepted", "errors")
-    decisions = new_move.unionByName(edits).unionByName(forms)
+    decisions = new_move.unionByName(edits.drop("quantity")).unionByName(forms)
     write_table(decisions, f"{out}/decisions")
     decided = spark.read.parquet(f"{out}/decisions")
     accepted_new = decided.where("accepted").join(req.where(F.col("edit_of").isNull()).select("request_id"),
                                                   "request_id").select("request_id")
     appended = maintenance.append_movements(req, moves, store_id, accepted=accepted_new)
     write_table(appended, f"{out}/appended")
-    amended = maintenance.amend_movements(req, moves, store_id)
+    amended = maintenance.amend_movements(req, moves, store_id,
+                                          accepted=edits.where("accepted").select("request_id", "quantity"))
     new_rows = spark.read.parquet(f"{out}/appended").select(*MOVEMENTS.fieldNames())
     write_table(amended.unionByName(new_rows), f"{out}/ledger")
     quarantine = decided.where(~F.col("accepted")).join(req, "request_id")

@@ -216,3 +216,25 @@ def test_admission_matches_replay_when_stock_is_tight(spark, reqs):
     want = _replay(clean, opening)
     assert {k: v[:2] for k, v in got.items() if k in want} == want
     assert all(got[r.request_id][0] is False for r in checked if r["_e"])
+
+
+def test_recording_requests_is_consistent(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from stockledger.plans import jobs
+
+    tables = f"{data_root}/odd"
+    out = f"{scratch}/record_requests_odd"
+    got = jobs.record_movement_requests(spark, tables, out_dir=out)
+    t = Tables(spark, tables)
+    req = t.movement_requests
+    assert got.count() == got.select("request_id").distinct().count() == req.count()
+    accepted_new = got.where(F.col("accepted") & F.col("request_id").isin(
+        [r.request_id for r in req.where(F.col("edit_of").isNull()).select("request_id").collect()])).count()
+    appended = spark.read.parquet(f"{out}/appended")
+    assert appended.count() == accepted_new == got.where("accepted AND movement_id IS NOT NULL").join(
+        appended.select("request_id"), "request_id").count()
+    ledger_rows = spark.read.parquet(f"{out}/ledger")
+    assert ledger_rows.count() == t.movements.select("id").distinct().count() + appended.count()
+    assert ledger_rows.select("id").distinct().count() == ledger_rows.count()
+    assert spark.read.parquet(f"{out}/quarantine").count() == got.where(~F.col("accepted")).count()
