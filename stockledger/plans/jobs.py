@@ -120,9 +120,13 @@ def movement_digest(spark: SparkSession, tables_dir: str, flt: HistoryFilter = N
 
 def apartment_stock_rows(movements: DataFrame, items: DataFrame, categories: DataFrame, locations: DataFrame,
                          location_ids: list[int] | None = None) -> DataFrame:
-    """Per requested location (default: every location) its active items with a
-    positive balance, by item name then id, with a placeholder row when empty."""
-    bal = ledger.balances(movements, location_ids).where(F.col("balance") > 0)
+    """Per requested location (default: every row of ``locations``) its active items
+    with a positive balance, by item name then id, with a placeholder row when empty."""
+    wanted = locations.select(F.col("id").alias("location_id"))
+    if location_ids is not None:
+        wanted = wanted.where(F.col("location_id").isin(list(location_ids)))
+    bal = ledger.balances(movements, location_ids).where(F.col("balance") > 0).join(
+        wanted, "location_id", "left_semi")
     active = catalog.items_with_category(items.where(F.col("ativo") == F.lit(True)), categories).select(
         F.col("id").alias("item_id"), F.col("nome").alias("item"), F.col("category_label").alias("categoria"))
     rows = bal.join(active, "item_id")
@@ -130,9 +134,6 @@ def apartment_stock_rows(movements: DataFrame, items: DataFrame, categories: Dat
         rows, "location_id", [F.col("location_id").asc(), F.col("item").asc(), F.col("item_id").asc()])
     stocked = ranked.select("location_id", "position", "item_id", "item", "categoria",
                             F.col("balance").alias("quantidade"))
-    wanted = locations.select(F.col("id").alias("location_id"))
-    if location_ids is not None:
-        wanted = wanted.where(F.col("location_id").isin(list(location_ids)))
     empty = wanted.join(stocked.select("location_id").distinct(), "location_id", "left_anti").select(
         "location_id", F.lit(1).cast("bigint").alias("position"), F.lit(None).cast("bigint").alias("item_id"),
         F.lit(LABEL_NO_ITEMS).alias("item"), F.lit("-").alias("categoria"),

@@ -8,6 +8,7 @@ b AS (SELECT item_id, location_id, SUM(d) AS q FROM legs GROUP BY 1, 2 HAVING SU
 s AS (
   SELECT b.location_id, b.item_id, i.nome AS item, COALESCE(c.nome, 'Geral') AS categoria, CAST(b.q AS DECIMAL(28,3)) AS quantidade
   FROM b JOIN stock_items i ON i.id = b.item_id AND i.ativo LEFT JOIN categories c ON c.id = i.category_id
+  WHERE b.location_id IN (SELECT id FROM locations)
 )
 SELECT location_id, ROW_NUMBER() OVER (PARTITION BY location_id ORDER BY item, item_id) AS position, item_id, item, categoria,
        quantidade

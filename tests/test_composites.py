@@ -38,3 +38,34 @@ def test_export_refuses_empty_result(spark, data_root, scratch):
     from stockledger.streaming.sinks import _fs_path
     fs, p = _fs_path(spark, f"{scratch}/empty_export")
     assert not fs.exists(p)
+
+
+def test_stock_export_has_one_folder_per_location(spark, data_root, scratch):
+    from stockledger.sources.tables import Tables
+    from stockledger.streaming.sinks import _fs_path
+
+    tables, out = f"{data_root}/odd", f"{scratch}/stock_export_odd"
+    rows = jobs.apartment_stock_export(spark, tables, out_dir=out)
+    wanted = {r.id for r in Tables(spark, tables).locations.select("id").collect()}
+    assert {r.location_id for r in rows.select("location_id").distinct().collect()} == wanted
+    fs, p = _fs_path(spark, f"{out}/csv")
+    folders = {st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()}
+    assert folders == {f"location_id={i}" for i in wanted}
+    assert fs.exists(_fs_path(spark, f"{out}/csv/_SUCCESS")[1])
+
+
+def test_catalog_changes_keep_every_row(spark, data_root, scratch):
+    tables, out = f"{data_root}/odd", f"{scratch}/catalog_odd"
+    summary = {r.table_name: r for r in jobs.apply_catalog_changes(spark, tables, out_dir=out).collect()}
+    from stockledger.operators import maintenance
+    from stockledger.sources.tables import Tables
+
+    t = Tables(spark, tables)
+    upserted = maintenance.upsert_items(t.catalog_changes, t.stock_items, t.categories).count()
+    located = maintenance.add_apartments(t.catalog_changes, t.locations, t.categories).count()
+    assert summary["stock_items"].rows == upserted
+    assert summary["locations"].rows == located
+    assert summary["categories"].rows == maintenance.change_categories(t.catalog_changes, t.categories,
+                                                                       t.locations).count()
+    items = spark.read.parquet(f"{out}/stock_items")
+    assert items.select("id").distinct().count() == items.count()
