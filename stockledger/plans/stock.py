@@ -19,13 +19,18 @@ def balances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stock_at_date(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Balance of every item and location at the end of a calendar day (by default
-    the last day of the previous month), for month-end inventory counts."""
+    """Balance of every item and location at the end of a calendar day, for
+    month-end inventory counts. By default the day is the last one of the month
+    before the newest movement, so the result depends on the data alone."""
     import datetime as dt
 
+    from pyspark.sql import functions as F
+
+    movements = Tables(spark, tables_dir).movements
     if as_of is None:
-        as_of = dt.date.today().replace(day=1) - dt.timedelta(days=1)
-    return ledger.balances_at_date(Tables(spark, tables_dir).movements, as_of)
+        newest = movements.agg(F.max("created_at")).first()[0]
+        as_of = newest.date().replace(day=1) - dt.timedelta(days=1)
+    return ledger.balances_at_date(movements, as_of)
 
 
 def stale_stock(spark: SparkSession, tables_dir: str, min_days: int = 180) -> DataFrame:
