@@ -9,6 +9,8 @@ unknown id do nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,10 @@ from stockledger.schema import (APARTAMENTO, COMPRA, DISPONIVEL, FORM_APARTMENT,
 
 
 
+# Migration time used when the caller gives none, so that reruns agree.
+DEFAULT_MIGRATION_TIME = dt.datetime(2026, 12, 31, 0, 0, 0)
+
+
 def _request_order() -> list[Column]:
     return [F.col("requested_at").asc(), F.col("request_id").asc()]
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stockledger.operators import (admission, catalog, history, integrity, ledger, maintenance, reorder, reports,
                                    validation)
 from stockledger.operators.history import NO_FILTER, HistoryFilter
+from stockledger.operators.maintenance import DEFAULT_MIGRATION_TIME
 from stockledger.operators.positions import per_key_position
 from stockledger.schema import BALANCE, LABEL_NO_ITEMS, MOVEMENTS, STORE_ID
 from stockledger.sources.output import new_run_dir, write_csv, write_table
@@ -26,10 +27,6 @@ def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else new_run_dir(spark, job)
 
 
-def _now(now) -> dt.datetime:
-    return now if now is not None else dt.datetime.now().replace(microsecond=0)
-
-
 # -- ledger -------------------------------------------------------------------------------------------------
 
 def load_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None, table_name: str | None = None,
@@ -237,7 +234,7 @@ def migrate_legacy_database(spark: SparkSession, tables_dir: str, now: dt.dateti
     whose date did not parse; returns (table_name, rows, flagged)."""
     t = Tables(spark, tables_dir)
     out = _out(spark, "legacy_migration", out_dir)
-    now = _now(now)
+    now = now if now is not None else DEFAULT_MIGRATION_TIME
     items, cats = maintenance.upgrade_legacy_items(t.legacy_items, t.categories, now)
     items = items.withColumn("_raw", F.col("nome")).withColumn(
         "nome", F.regexp_replace(F.regexp_replace(F.col("nome"), r"\s+", " "), r"^ | $", ""))

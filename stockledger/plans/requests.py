@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.operators import admission, maintenance, validation
+from stockledger.operators.maintenance import DEFAULT_MIGRATION_TIME
 from stockledger.schema import STORE_ID
 from stockledger.sources.output import new_run_dir, write_table
 from stockledger.sources.tables import Tables
 
-# Fixed migration time used when the caller gives none, so reruns agree.
-DEFAULT_MIGRATION_TIME = dt.datetime(2026, 12, 31, 0, 0, 0)
 
 
 def apply_movement_defaults(spark: SparkSession, tables_dir: str, store_id: int = STORE_ID) -> DataFrame:
