@@ -220,7 +220,8 @@ def apply_catalog_changes(spark: SparkSession, tables_dir: str, out_dir: str | N
     parts = []
     for name, before in (("categories", t.categories), ("stock_items", t.stock_items), ("locations", t.locations)):
         after = spark.read.parquet(f"{out}/{name}")
-        changed = after.join(before, after.columns, "left_anti").count()
+        same = [after[c].eqNullSafe(before[c]) for c in after.columns]
+        changed = after.join(before, same, "left_anti").count()
         parts.append((name, after.count(), changed))
     return spark.createDataFrame(parts, "table_name string, rows bigint, changed bigint")
 

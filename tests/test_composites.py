@@ -69,3 +69,18 @@ def test_catalog_changes_keep_every_row(spark, data_root, scratch):
                                                                        t.locations).count()
     items = spark.read.parquet(f"{out}/stock_items")
     assert items.select("id").distinct().count() == items.count()
+
+
+def test_no_changes_change_nothing(spark, data_root, scratch):
+    import os
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    # The given tables with an empty list of catalog changes (test input derived from them).
+    folder = tempfile.mkdtemp(prefix="run-nochange-", dir="/tmp")
+    for name in ("stock_items", "locations", "categories", "catalog_changes"):
+        t = pq.read_table(f"{data_root}/odd/{name}.parquet")
+        pq.write_table(t.slice(0, 0) if name == "catalog_changes" else t, os.path.join(folder, f"{name}.parquet"))
+    summary = {r.table_name: r for r in jobs.apply_catalog_changes(spark, folder, out_dir=f"{scratch}/nochange").collect()}
+    assert all(r.changed == 0 for r in summary.values()), summary
