@@ -13,8 +13,7 @@ two places (pigeonhole). So every name is indexed by its three segments and
 probes with its substrings at the matching lengths and shifts (75 keys per
 name); an equi-join on (digit runs, length, segment number, segment hash) yields
 the candidates, which Spark's thresholded ``levenshtein`` verifies. Components
-are then found by repeated min-label propagation over the verified edges, each
-round checkpointed.
+of the verified edges are the groups, however long their chains.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.functions.text import fold_name
+from stockledger.operators.components import connected_components
 from stockledger.operators.positions import checkpointed
 
 MAX_EDITS = 2
@@ -85,28 +85,6 @@ def similar_pairs(names: DataFrame) -> DataFrame:
     return cand.where(F.levenshtein("fa", "fb", MAX_EDITS) >= 0).select("a", "b")
 
 
-def connected_min_labels(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(v, label): the smallest vertex id of each connected component, by repeated
-    min-label propagation; each round is checkpointed and the loop stops when no
-    label changes (one count per round)."""
-    und = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-    und = checkpointed(und)
-    labels = checkpointed(vertices.select(F.col("v"), F.col("v").alias("label")))
-    for _ in range(max_rounds):
-        offered = und.join(labels.withColumnRenamed("v", "src"), "src").groupBy(F.col("dst").alias("v")).agg(
-            F.min("label").alias("_offer"))
-        nxt = labels.join(offered, "v", "left").select(
-            "v", F.least("label", F.coalesce("_offer", "label")).alias("label"))
-        nxt = checkpointed(nxt)
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), "v").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            break
-    return labels
-
-
 def consolidate_item_names(items: DataFrame) -> DataFrame:
     """(id, canonical_id) for every catalog item."""
     f = folded_names(items)
@@ -115,7 +93,7 @@ def consolidate_item_names(items: DataFrame) -> DataFrame:
         "id", F.coalesce("rep", "id").alias("rep"))
     names = checkpointed(reps.where(F.col("folded").isNotNull()))
     edges = similar_pairs(names)
-    labels = connected_min_labels(names.select(F.col("rep").alias("v")), edges)
+    labels = connected_components(edges)
     return members.join(labels.withColumnRenamed("v", "rep"), "rep", "left").select(
         "id", F.coalesce("label", "rep").alias("canonical_id"))
 
