@@ -33,6 +33,36 @@ def map_blocks(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: st
     return df.mapInArrow(run, schema)
 
 
+def select_rows(df: DataFrame, keep: Callable[[pa.RecordBatch], np.ndarray], text: str = "text") -> DataFrame:
+    """The rows for which ``keep``, called with blocks of rows, says true; all columns stay."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in cut(batch, text, BLOCK_BYTES):
+                yield block.filter(pa.array(keep(block), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
+
+
+def extend_rows(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, drop: tuple[str, ...] = (),
+                text: str = "text") -> DataFrame:
+    """``df`` with the columns of ``schema`` that ``work`` makes for each row of a block added
+    or replaced, and without those in ``drop``."""
+    made = StructType.fromDDL(schema)
+    stay = [f for f in df.schema if f.name not in {*drop, *made.names}]
+    out = to_arrow_schema(StructType([*stay, *made]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in cut(batch, text, BLOCK_BYTES):
+                new = work(block)
+                yield pa.RecordBatch.from_arrays(
+                    [block.column(f.name) for f in stay] + [pa.array(new[f.name], out.field(f.name).type) for f in made],
+                    names=out.names)
+
+    return df.mapInArrow(run, StructType([*stay, *made]))
+
+
 def cut(batch: pa.RecordBatch, text: str | None, block_bytes: int) -> Iterator[pa.RecordBatch]:
     if text is None or batch.num_rows < 2:
         if batch.num_rows:

@@ -13,12 +13,15 @@ documents for each; a usual benchmark is one block.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.llm.blocks import byte_texts, map_blocks
+from stockledger.llm.blocks import byte_texts, extend_rows
 
 #: Bytes of benchmark text that are sent to every task at once.
 PHRASE_BYTES = 32_000_000
@@ -27,7 +30,7 @@ _SAMPLE = 8
 _WORD_BYTES = bytes(b if b >= 128 or chr(b).isdigit() or 97 <= b < 123 else b + 32 if 65 <= b < 91 else 32
                     for b in range(256))
 
-FOUND = "doc_id bigint, text_key bigint, n_words bigint, spans array<struct<start:int,end:int>>, item_ids array<string>"
+FOUND = "n_words bigint, spans array<struct<start:int,end:int>>, item_ids array<string>"
 
 
 def words(text: bytes) -> list[bytes]:
@@ -159,49 +162,63 @@ def merge(spans: list[dict]) -> list[dict]:
     return out
 
 
-def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10,
-                   phrase_bytes: int = PHRASE_BYTES) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_words``, merged word ``spans`` (end
-    exclusive) inside any window of the benchmark, and the sorted ``item_ids`` found.
-
-    Null and empty texts have no words and no spans; benchmark items without words
-    match nothing, and one with a null id hits words but is not listed. Repeated
-    documents get a row each."""
+def _marked(docs: DataFrame, benchmark: DataFrame, window: int, phrase_bytes: int, drop: tuple[str, ...] = ()) -> DataFrame:
+    """``docs`` with the columns of ``FOUND``; each block of the benchmark adds what it finds."""
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // phrase_bytes) or 1
-    docs = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text")
-    found = None
-    for block in range(blocks):
-        rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).select("item_id", "text").collect()
+    for number in range(blocks):
+        rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == number).select("item_id", "text").collect()
         items = [(None if r["item_id"] is None else str(r["item_id"]), (r["text"] or "").encode()) for r in rows]
-        part = _search_block(docs, Phrases(items, window))
-        found = part if found is None else found.unionByName(part)
-    if blocks > 1:
-        found = _join_blocks(found, blocks)
-    return found.select("doc_id", "n_words", "spans", "item_ids")
+        docs = extend_rows(docs, _finder(docs, Phrases(items, window), number), FOUND, drop if number == blocks - 1 else ())
+    return docs
 
 
-def _search_block(docs: DataFrame, phrases: Phrases) -> DataFrame:
+def _finder(docs: DataFrame, phrases: Phrases, number: int) -> Callable[[pa.RecordBatch], dict]:
     shared = docs.sparkSession.sparkContext.broadcast(phrases)  # made of a bounded block of text
 
     def work(block: pa.RecordBatch) -> dict:
         counts, spans, items = _find(byte_texts(block.column("text")), shared.value)
-        return {"doc_id": block.column("doc_id"), "text_key": block.column("text_key"), "n_words": counts,
-                "spans": spans, "item_ids": items}
+        if number:
+            spans = [merge(a + b) for a, b in zip(spans, block.column("spans").to_pylist())]
+            items = [sorted({*a, *b}) for a, b in zip(items, block.column("item_ids").to_pylist())]
+        return {"n_words": counts, "spans": spans, "item_ids": items}
+
+    return work
+
+
+def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10,
+                   phrase_bytes: int = PHRASE_BYTES) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_words``, merged word ``spans`` (end
+    exclusive) inside any window of the benchmark, and the sorted ``item_ids`` found.
+
+    Null and empty texts have no words and no spans; benchmark items without words
+    match nothing, and one with a null id hits words but is not listed. Repeated
+    documents get a row each."""
+    own = docs.select(F.col("doc_id").cast("bigint"), "text")
+    return _marked(own, benchmark, window, phrase_bytes, drop=("text",))
+
 
-    return map_blocks(docs, work, FOUND)
+def cut_spans(text: str | None, spans: list[dict]) -> str | None:
+    """The text without the words of ``spans`` and what lies between them."""
+    if not spans:
+        return text
+    data = text.encode()
+    places = [m.span() for m in re.finditer(rb"[^ ]+", data.translate(_WORD_BYTES))]
+    at, kept = 0, []
+    for span in spans:
+        kept.append(data[at:places[span["start"]][0]])
+        at = places[span["end"] - 1][1]
+    return b"".join([*kept, data[at:]]).decode()
 
 
-def _join_blocks(found: DataFrame, blocks: int) -> DataFrame:
-    """One row per document again from one for each block of the benchmark."""
-    rows = found.groupBy("doc_id", "text_key", "n_words").agg(
-        F.flatten(F.collect_list("spans")).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
-        (F.count(F.lit(1)) / blocks).cast("int").alias("copies"))
-    rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("copies", "_copy")
+def remove_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10,
+                     phrase_bytes: int = PHRASE_BYTES) -> DataFrame:
+    """``docs`` with the benchmark's passages cut out of their texts. Documents without any
+    stay as they are, and so do all columns but ``text``."""
+    marked = _marked(docs.select(F.struct("*").alias("row"), "text"), benchmark, window, phrase_bytes)
 
     def work(block: pa.RecordBatch) -> dict:
-        return {c: block.column(c) for c in ("doc_id", "text_key", "n_words", "item_ids")} | {
-            "spans": [merge(x) for x in block.column("spans").to_pylist()]}
+        return {"text": [cut_spans(t, s) for t, s in zip(block.column("text").to_pylist(), block.column("spans").to_pylist())]}
 
-    return map_blocks(rows, work, FOUND, text=None)
+    cut = extend_rows(marked, work, "text string", drop=("n_words", "spans", "item_ids"))
+    return cut.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
