@@ -5,18 +5,48 @@ the edges that became loops, until none is left. Even rounds choose the smallest
 id, which contracts stars at once; odd rounds choose the smallest salted hash of
 the id, so that chains, whatever their length or numbering, lose a constant share
 of their vertices. The number of rounds therefore grows with the logarithm of the
-largest component, and there is no limit on it.
+largest component, and there is no limit on it. What is left when few edges remain
+is solved in one task by union-find.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.operators.positions import checkpointed
 
+#: Edges that one task may hold; with more of them the graph is contracted in parallel.
+FEW_EDGES = 200_000
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(old, new) for every end of the edges: the smallest id of its component."""
+    parent: dict[int, int] = {}
+
+    def root(v: int) -> int:
+        while parent.setdefault(v, v) != v:
+            parent[v] = parent[parent[v]]
+            v = parent[v]
+        return v
+
+    for batch in batches:
+        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            x, y = root(a), root(b)
+            parent[max(x, y)] = min(x, y)
+    olds = list(parent)
+    yield pa.RecordBatch.from_arrays([pa.array(olds, pa.int64()), pa.array([root(v) for v in olds], pa.int64())],
+                                     names=["old", "new"])
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
     """(v, label) for every vertex of ``edges`` (a, b): the smallest id of its component.
 
     Loops and repeated edges are harmless; an edge with a null end is ignored.
@@ -26,7 +56,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull())
     vertices = ends.select(F.col("a").alias("v")).union(ends.select("b")).distinct()
     steps: list[DataFrame] = []
-    while not left.isEmpty():
+    while n := left.count():
+        if n <= few_edges:
+            ends_of = left.select(F.col("a").cast("bigint"), F.col("b").cast("bigint"))
+            steps.append(checkpointed(ends_of.coalesce(1).mapInArrow(_union_find, "old bigint, new bigint")))
+            break
         both = left.union(left.select("b", "a"))
         rank = (lambda c: F.lit(0)) if len(steps) % 2 == 0 else (
             lambda c, salt=len(steps): F.xxhash64(F.lit(salt), c))

@@ -39,5 +39,7 @@ def chain(n, seed):
     [(random.Random(i).randrange(500), random.Random(-i).randrange(500)) for i in range(1, 400)],
 ])
 def test_smallest_id_labels_each_component(spark, edges):
-    got = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
-    assert {r["v"]: r["label"] for r in got.collect()} == union_find(edges)
+    table = spark.createDataFrame(edges, "a bigint, b bigint")
+    for few in (30, 1000):  # contracted first, or solved at once
+        got = connected_components(table, few)
+        assert {r["v"]: r["label"] for r in got.collect()} == union_find(edges)
