@@ -22,10 +22,17 @@ from stockledger.llm.blocks import map_blocks, once_per_worker
 SAMPLE_TEXTS, SAMPLE_CHARS = 800, 3_000
 
 
+def thinned(rows: DataFrame, wanted: int) -> DataFrame:
+    """About four times ``wanted`` of the rows, or all if they are fewer, by a hash of
+    ``doc_id``. Choosing the final ones then costs the same however many rows there are."""
+    total = rows.count()
+    return rows.where(F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(total)) < 4 * wanted) if total > 4 * wanted else rows
+
+
 def bounded_sample(rows: DataFrame, texts: int, chars: int) -> list:
     """At most ``texts`` rows (doc_id, text, ...) whose text has at most ``chars`` characters,
     chosen by a hash of ``doc_id``; of equal texts among them one is returned."""
-    short = rows.where(F.length("text").between(1, chars))
+    short = thinned(rows, texts).where(F.length("text").between(1, chars))
     chosen = short.orderBy(F.xxhash64("doc_id"), "text").limit(texts).collect()
     return list({r["text"]: r for r in chosen}.values())
 

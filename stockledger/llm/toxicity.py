@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stockledger.llm import crf
 from stockledger.llm.blocks import map_blocks, once_per_worker, select_rows
-from stockledger.llm.language import bounded_sample
+from stockledger.llm.language import bounded_sample, thinned
 
 #: A training sample has at most so many texts of at most so many characters.
 SAMPLE_TEXTS, SAMPLE_CHARS = 5_000, 6_000
@@ -82,8 +82,9 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, texts: int = SAMPLE
     (doc_id, toxic) in ``labels``. The sample is drawn from the labels, so only its ids are
     sent to the documents. The document model learns from texts that the field has not
     seen. Nulls teach nothing; without labelled texts every score is one half."""
-    chosen = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(
-        F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).orderBy(F.xxhash64("doc_id"), "toxic").limit(texts)
+    usable = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(
+        F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
+    chosen = thinned(usable, texts).orderBy(F.xxhash64("doc_id"), "toxic").limit(texts)
     rows = bounded_sample(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), texts, chars)
     tokens = [crf.words(r["text"]) for r in rows]
     toxic = np.array([r["toxic"] for r in rows], np.int64)
