@@ -86,7 +86,7 @@ class Memo(dict):
     """Results of ``make`` by argument, kept in a worker process between tasks. It is
     emptied when it holds ``limit`` entries, which bounds its memory."""
 
-    def __init__(self, make: Callable, limit: int = 1_000_000):
+    def __init__(self, make: Callable, limit: int = 500_000):
         super().__init__()
         self.make, self.limit = make, limit
 
@@ -102,10 +102,9 @@ _MODELS: dict = {}
 
 
 def once_per_worker(key: str, make: Callable):
-    """``make()`` on first use in this worker process, the same object afterwards. The
-    few most recent keys are kept."""
+    """``make()`` on first use in this worker process, the same object afterwards. Only the
+    latest key is kept, as a worker may serve one job after another."""
     if key not in _MODELS:
-        while len(_MODELS) >= 3:
-            _MODELS.pop(next(iter(_MODELS)))
+        _MODELS.clear()
         _MODELS[key] = make()
     return _MODELS[key]

@@ -63,8 +63,8 @@ class BpeCodec:
             self.matcher.add_word(token, (i, len(token)))
         self.matcher.make_automaton()
         self.compatible = Memo(self._compatible)
-        self.words = Memo(self._encode_word, 400_000)
-        self.chunks = Memo(self._encode_chunk, 400_000)
+        self.words = Memo(self._encode_word, 250_000)
+        self.chunks = Memo(self._encode_chunk, 250_000)
 
         strings = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.special.items()}
         self.separator = b" " if spec.get("decoder") is None else b""

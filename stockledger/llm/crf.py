@@ -48,7 +48,7 @@ class Vocabulary:
     """Numbers words by first appearance and keeps the tag scores of each; emptied when
     it has grown beyond ``limit`` words."""
 
-    def __init__(self, model: Model, limit: int = 600_000):
+    def __init__(self, model: Model, limit: int = 300_000):
         self.model, self.limit = model, limit
         self.clear()
 
