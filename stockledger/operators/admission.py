@@ -118,7 +118,8 @@ def admit_movements(requests: DataFrame, movements: DataFrame, store_id: int = S
     )
     ok = checkpointed(r.where(F.size("_row_errors") == 0).select(
         "item_id", "requested_at", "request_id",
-        F.when(is_place(F.col("origem_id")), F.col("origem_id")).alias("src"),
+        # an outgoing request from place 0 is tested too: nothing is ever in stock there
+        F.when(is_place(F.col("origem_id")) | F.col("tipo").isin(OUTGOING_KINDS), F.col("origem_id")).alias("src"),
         F.when(is_place(F.col("destino_id")), F.col("destino_id")).alias("dst"),
         parse_quantity(F.col("quantidade")).cast(BALANCE).alias("qty"),
         F.col("tipo").isin(OUTGOING_KINDS).alias("outgoing"),

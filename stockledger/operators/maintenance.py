@@ -276,7 +276,12 @@ def _extend_categories(categories: DataFrame, names: DataFrame) -> DataFrame:
     new = names.where(F.col("nome").isNotNull()).select("nome").distinct().join(
         categories.select("nome"), "nome", "left_anti")
     added = _new_ids(new, categories.select("id"), [F.col("nome").asc()])
-    return categories.select("id", "nome").unionByName(added.select("id", "nome"))
+    return categories.unionByName(added.select("id", "nome"), allowMissingColumns=True)
+
+
+def _smallest_id_by_name(categories: DataFrame, id_name: str) -> DataFrame:
+    """One id per category name, so that a repeated name links each item once."""
+    return categories.groupBy(F.col("nome").alias("_nname")).agg(F.min("id").alias(id_name))
 
 
 def normalize_categories(items: DataFrame, categories: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -290,7 +295,7 @@ def normalize_categories(items: DataFrame, categories: DataFrame) -> tuple[DataF
         .otherwise(F.col("categoria")),
     ).drop("_cid", "_cname")
     extended = _extend_categories(categories, step1.select(F.col("categoria").alias("nome")))
-    by_name = extended.select(F.col("id").alias("_nid"), F.col("nome").alias("_nname"))
+    by_name = _smallest_id_by_name(extended, "_nid")
     step3 = step1.join(by_name, step1["categoria"] == by_name["_nname"], "left").withColumn(
         "category_id", F.coalesce("category_id", "_nid")).drop("_nid", "_nname")
     return step3, extended
@@ -300,7 +305,7 @@ def upgrade_legacy_items(legacy_items: DataFrame, categories: DataFrame, now) ->
     """Legacy items in the current schema, their category text linked to ids (new
     categories created for unknown texts, empty text included)."""
     extended = _extend_categories(categories, legacy_items.select(F.col("categoria").alias("nome")))
-    by_name = extended.select(F.col("id").alias("category_id"), F.col("nome").alias("_nname"))
+    by_name = _smallest_id_by_name(extended, "category_id")
     ts = F.lit(now).cast("timestamp_ntz")
     out = legacy_items.join(by_name, legacy_items["categoria"] == by_name["_nname"], "left").select(
         "id", "nome", "categoria", "category_id", "quantidade_minima", "ativo",

@@ -85,8 +85,8 @@ def type_share(movements: DataFrame, flt: HistoryFilter = NO_FILTER) -> DataFram
     over that small result."""
     per_kind = _filtered(movements, flt).groupBy("tipo").agg(F.count(F.lit(1)).alias("movement_count"))
     total = F.sum("movement_count").over(Window.partitionBy())
-    pct = F.round(F.col("movement_count").cast("decimal(38,6)") * 100 / total, 1).cast("double")
-    return per_kind.select("tipo", "movement_count", pct.alias("pct"))
+    tenths = F.call_function("div", F.col("movement_count") * 2000 + total, 2 * total)  # rounded once, in whole numbers
+    return per_kind.select("tipo", "movement_count", (tenths / 10).alias("pct"))
 
 
 def _leader(grouped: DataFrame, key: str, metric: str, out: str) -> DataFrame:

@@ -98,12 +98,13 @@ def source_availability(requests: DataFrame, movements: DataFrame) -> DataFrame:
     bal = balances_for_pairs(movements, pairs.select("item_id", F.col("origem_id").alias("location_id"))) \
         .withColumnRenamed("location_id", "origem_id")
     with_bal = pairs.join(bal, ["item_id", "origem_id"], "left")
-    edited = distinct_movements(movements, LEG_COLUMNS).select(
+    named = pairs.select(F.col("edit_of").alias("id")).distinct()
+    edited = distinct_movements(movements.join(named, "id", "left_semi"), LEG_COLUMNS).select(
         F.col("id").alias("_eid"), F.col("item_id").alias("_eitem"), F.col("origem_id").alias("_eo"),
         F.col("destino_id").alias("_ed"), F.col("quantidade").alias("_eq"),
     )
     j = with_bal.join(edited, with_bal["edit_of"] == edited["_eid"], "left")
-    same_item = F.coalesce(F.col("_eitem") == F.col("item_id"), F.lit(False))
+    same_item = F.coalesce((F.col("_eitem") == F.col("item_id")) & (F.col("origem_id") != 0), F.lit(False))
     came = F.when(same_item & F.coalesce(F.col("_ed") == F.col("origem_id"), F.lit(False)), F.col("_eq")).otherwise(0)
     went = F.when(same_item & F.coalesce(F.col("_eo") == F.col("origem_id"), F.lit(False)), F.col("_eq")).otherwise(0)
     available = (F.coalesce(F.col("balance"), F.lit(0).cast(BALANCE)) - came + went).cast(BALANCE)

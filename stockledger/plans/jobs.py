@@ -46,7 +46,9 @@ def load_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None
         n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         rows.write.bucketBy(n, "id").sortBy("id").option("path", out).saveAsTable(table_name)
         return spark.table(table_name).select(*MOVEMENTS.fieldNames())
-    write_table(rows.repartitionByRange("id").sortWithinPartitions("id"), out)
+    # dealt by ranges of id first, copies meet and are dropped without a second shuffle
+    ranges = Tables(spark, tables_dir).movements.repartitionByRange("id")
+    write_table(ranges.dropDuplicates(["id"]).sortWithinPartitions("id"), out)
     return spark.read.schema(MOVEMENTS).parquet(out)
 
 

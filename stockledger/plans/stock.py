@@ -29,6 +29,8 @@ def stock_at_date(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame
     movements = Tables(spark, tables_dir).movements
     if as_of is None:
         newest = movements.agg(F.max("created_at")).first()[0]
+        if newest is None:  # no movement has a time, so none counts on any day
+            return ledger.balances_at_date(movements, dt.date(1970, 1, 1)).limit(0)
         as_of = newest.date().replace(day=1) - dt.timedelta(days=1)
     return ledger.balances_at_date(movements, as_of)
 
