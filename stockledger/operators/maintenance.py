@@ -18,7 +18,7 @@ from stockledger.functions.quantity import parse_quantity
 from stockledger.operators.admission import admit_movements
 from stockledger.operators.ledger import distinct_movements
 from stockledger.operators.positions import with_position
-from stockledger.operators.validation import (apply_movement_defaults, form_request_quantity, toggle_occupancy,
+from stockledger.operators.validation import (apply_movement_defaults, toggle_occupancy,
                                               validate_form_requests, validate_items, validate_movements,
                                               validate_names)
 from stockledger.schema import (APARTAMENTO, COMPRA, DISPONIVEL, FORM_APARTMENT, FORM_DASHBOARD, MOVEMENTS, STORE_ID,
@@ -95,7 +95,7 @@ def append_movements(requests: DataFrame, movements: DataFrame, store_id: int =
         "request_id", "item_id", "requested_at",
         F.when(dash, F.lit(None).cast("bigint")).otherwise(F.col("origem_id")).alias("origem_id"),
         F.when(dash, F.lit(store_id).cast("bigint")).otherwise(F.col("destino_id")).alias("destino_id"),
-        form_request_quantity().alias("quantidade"),
+        parse_quantity(F.col("quantidade")).alias("quantidade"),
         F.when(dash, F.lit(COMPRA)).otherwise(F.col("tipo")).alias("tipo"),
         F.coalesce("observacao", F.lit("")).alias("observacao"),
     )

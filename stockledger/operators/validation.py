@@ -151,17 +151,12 @@ def form_request_errors() -> Column:
     return F.when(first.isNull(), no_errors()).otherwise(F.array(first))
 
 
-def form_request_quantity() -> Column:
-    text = F.col("quantidade")
-    q = parse_quantity(text)
-    return F.when(F.col("formulario") == F.lit(FORM_ITEM_CARD), F.when(is_integer_text(text), q)).otherwise(q)
-
-
 def validate_form_requests(requests: DataFrame) -> DataFrame:
     """Item-card, apartment and dashboard requests under their own rules (no stock
-    check). Output: request_id, quantity, errors, accepted."""
+    check). The item card takes whole numbers only, but its quantity is shown as typed.
+    Output: request_id, quantity, errors, accepted."""
     r = requests.where(F.col("formulario").isin([FORM_ITEM_CARD, FORM_APARTMENT, FORM_DASHBOARD]))
-    return r.select("request_id", form_request_quantity().alias("quantity"),
+    return r.select("request_id", parse_quantity(F.col("quantidade")).alias("quantity"),
                     form_request_errors().alias("errors")).withColumn("accepted", F.size("errors") == 0)
 
 

@@ -10,7 +10,7 @@ p AS (
 ),
 e AS (
   SELECT request_id,
-         CASE WHEN formulario = 'CARTAO_ITEM' THEN (CASE WHEN is_int THEN q END) ELSE q END AS quantity,
+         q AS quantity,
          CASE WHEN quantidade IS NULL OR quantidade = '' THEN 'quantity_required'
               WHEN formulario = 'CARTAO_ITEM' AND (NOT is_int OR q IS NULL) THEN 'not_a_number'
               WHEN formulario <> 'CARTAO_ITEM' AND q IS NULL THEN 'not_a_number'

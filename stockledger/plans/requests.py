@@ -67,9 +67,10 @@ def transfer_out_of_apartment(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def append_movements(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """New ledger rows for accepted new requests; writes the next ledger (existing
-    rows unchanged plus the new ones) and the quarantined requests with their
-    errors; returns the appended rows."""
+    """New ledger rows for accepted new requests, written to the folder ``appended``;
+    no existing row is written again. ``Tables(..., added_movements=(folder,))`` reads
+    the ledger with them. Also writes the quarantined requests with their errors;
+    returns the appended rows."""
     t = Tables(spark, tables_dir)
     out = out_dir or new_run_dir(spark, "append_movements")
     req = t.movement_requests
@@ -81,10 +82,8 @@ def append_movements(spark: SparkSession, tables_dir: str, out_dir: str | None =
     decided = spark.read.parquet(f"{out}/decisions")
     rows = maintenance.append_movements(req, t.movements, accepted=decided.where("accepted").select("request_id"))
     write_table(rows, f"{out}/appended")
-    appended = spark.read.parquet(f"{out}/appended")
-    write_table(t.movements.unionByName(appended.drop("request_id")), f"{out}/ledger")
     write_table(decided.where(~F.col("accepted")).join(req, "request_id"), f"{out}/quarantine")
-    return appended
+    return spark.read.parquet(f"{out}/appended")
 
 
 def amend_movements(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

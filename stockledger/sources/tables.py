@@ -25,16 +25,23 @@ class Tables:
 
     With ``ledger_table``, ``movements`` reads that catalog table instead, e.g. the
     id-bucketed ledger written by ``load_ledger``; dropping copies by id then needs
-    no shuffle, because every id already sits in one bucket."""
+    no shuffle, because every id already sits in one bucket. ``added_movements`` names
+    folders of rows that ``append_movements`` added; they are read with the ledger."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, ledger_table: str | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, ledger_table: str | None = None,
+                 added_movements: tuple[str, ...] = ()):
         self.spark = spark
         self.tables_dir = tables_dir
         self.ledger_table = ledger_table
+        self.added_movements = added_movements
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
         if name == "movements" and self.ledger_table:
-            return self.spark.table(self.ledger_table).select(*SCHEMAS[name].fieldNames())
-        return read_table(self.spark, self.tables_dir, name)
+            table = self.spark.table(self.ledger_table).select(*SCHEMAS[name].fieldNames())
+        else:
+            table = read_table(self.spark, self.tables_dir, name)
+        if name == "movements" and self.added_movements:
+            table = table.unionByName(self.spark.read.schema(SCHEMAS[name]).parquet(*self.added_movements))
+        return table

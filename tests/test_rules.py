@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+from decimal import Decimal
+
 from stockledger.operators.admission import admit_movements
-from stockledger.operators.maintenance import normalize_categories
+from stockledger.operators.maintenance import amend_movements, normalize_categories
 from stockledger.operators.reports import type_share
+from stockledger.operators.validation import validate_form_requests
+from stockledger.plans import requests as request_jobs
 from stockledger.schema import MOVEMENT_REQUESTS, MOVEMENTS
+from stockledger.sources.tables import Tables
 from stockledger.streaming.requests import route_requests
 
 
@@ -14,7 +21,6 @@ def rows(spark, schema, *given):
 
 
 def test_outgoing_requests_from_place_0_lack_stock(spark):
-    import datetime as dt
     request = {"request_id": 1, "formulario": "MOVIMENTACAO", "item_id": 5, "origem_id": 0, "quantidade": "2",
                "tipo": "Perda", "requested_at": dt.datetime(2025, 1, 1)}
     got = admit_movements(rows(spark, MOVEMENT_REQUESTS, request), rows(spark, MOVEMENTS)).first()
@@ -44,3 +50,35 @@ def test_existing_categories_stay_whole_and_link_once(spark):
     assert {(r["id"], r["category_id"]) for r in linked.collect()} == {(7, 1), (8, 3)}
     assert after.columns == categories.columns
     assert categories.exceptAll(after).count() == 0
+
+
+def test_item_card_shows_the_fraction_it_refuses(spark):
+    request = {"request_id": 1, "formulario": "CARTAO_ITEM", "quantidade": "2.5", "tipo": "Perda", "origem_id": 1}
+    got = validate_form_requests(rows(spark, MOVEMENT_REQUESTS, request)).first()
+    assert (got["quantity"], got["errors"], got["accepted"]) == (Decimal("2.500"), ["not_a_number"], False)
+
+
+def test_last_amendment_replaces_all_fields(spark):
+    day = dt.datetime(2025, 1, 1)
+    old = {"item_id": 5, "destino_id": 1, "quantidade": Decimal(9), "tipo": "Compra", "observacao": "first",
+           "created_at": day, "updated_at": day}
+    edit = {"formulario": "MOVIMENTACAO", "edit_of": 10, "item_id": 6, "tipo": "Perda", "origem_id": 1}
+    first = edit | {"request_id": 2, "quantidade": "3", "observacao": "x", "requested_at": day.replace(day=2)}
+    last = edit | {"request_id": 1, "quantidade": "4", "requested_at": day.replace(day=3)}
+    accepted = spark.createDataFrame([(1, Decimal(4)), (2, Decimal(3))], "request_id bigint, quantity decimal(18,3)")
+    got = amend_movements(rows(spark, MOVEMENT_REQUESTS, first, last),
+                          rows(spark, MOVEMENTS, old | {"id": 10}, old | {"id": 11}), accepted=accepted)
+    found = {r["id"]: r.asDict() for r in got.collect()}
+    assert found[11] == old | {"id": 11, "origem_id": None}
+    assert found[10] == {"id": 10, "item_id": 6, "origem_id": 1, "destino_id": None, "quantidade": Decimal(4),
+                         "tipo": "Perda", "observacao": "", "created_at": day, "updated_at": day.replace(day=3)}
+
+
+def test_appending_writes_only_new_rows(spark, data_root, scratch):
+    tables, out = f"{data_root}/odd", f"{scratch}/append_odd"
+    added = request_jobs.append_movements(spark, tables, out_dir=out)
+    assert sorted(os.listdir(out)) == ["appended", "decisions", "quarantine"]
+    before = Tables(spark, tables).movements
+    after = Tables(spark, tables, added_movements=(f"{out}/appended",)).movements
+    assert after.count() == before.count() + added.count() > before.count()
+    assert after.agg({"id": "max"}).first()[0] == added.agg({"id": "max"}).first()[0]
