@@ -1,12 +1,13 @@
 """Token ids in length-delimited binary record files with an offset index.
 
 Every text is encoded with the ``tokenizers`` library, ends with an end id, and is
-stored as one record of 32-bit little-endian ids. A record is framed as in the
+stored as one record of little-endian ids: of 16 bits where the vocabulary allows,
+filled up to whole 32-bit words with 65535, which is no id, else of 32. A record is framed as in the
 TFRecord format: 8 bytes of payload length, their masked CRC-32C, the payload, and
 its masked CRC-32C. Files hold the documents in ascending ``doc_id`` order (missing
 ids first); they go to a folder that all executors share, through its own file
 system. The index, a Parquet table, has one row per record with its file, byte
-offset and length, so that records can be read in any order.
+offset, length and number of ids, so that records can be read in any order.
 
 A task names its file by a fresh id, and only the index says which files count: the
 file of a lost or repeated attempt is never referred to.
@@ -30,7 +31,8 @@ from stockledger.llm.blocks import Memo, cut, map_blocks, once_per_worker
 from stockledger.sources.output import write_table
 
 _CHUNK = 256  # ids of a record that are summed side by side
-INDEX = ("doc_id bigint, shard int, file string, offset bigint, payload_bytes bigint, first_token bigint")
+INDEX = ("doc_id bigint, shard int, file string, offset bigint, payload_bytes bigint, first_token bigint, "
+         "n_tokens bigint, id_bytes int")
 
 
 def _crc_tables(polynomial: int = 0x82F63B78) -> list[np.ndarray]:
@@ -125,10 +127,11 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.id_type = np.dtype("<u2" if max(self.tokenizer.get_vocab().values()) < 65535 else "<u4")
         self.spaced = Memo(lambda stretch: self._encode(" " + stretch), 500_000)
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.id_type).tobytes()
 
     def encode(self, text: str) -> bytes:
         first, *others = _SINGLE_SPACE.split(text) if _BY_SPACE.search(text) else text.split(" ")
@@ -143,11 +146,11 @@ def _encoder(tokenizer_json: str) -> TextEncoder:
 def write_records(docs: DataFrame, tokenizer_json: str, folder: str, end_id: int = 0) -> DataFrame:
     """Write ``docs`` as record files below ``folder``, which must be new and shared by
     all executors, and return the index: ``doc_id``, the file and its place in the
-    order, the record's offset and payload length, and the ids before it in its file.
+    order, the record's offset and payload length, the ids before it in its file, and
+    its number of ids and their width.
     Null texts count as empty and hold just the end id; repeated rows give a record each."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer_json)  # one vocabulary file
-    last = np.array([end_id], "<u4").tobytes()
     spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(
         spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -165,15 +168,19 @@ def write_records(docs: DataFrame, tokenizer_json: str, folder: str, end_id: int
                     store, root = fs.FileSystem.from_uri(folder)
                     name = uuid.uuid4().hex + ".tfrecord"
                     out = store.open_output_stream(f"{root}/{name}")
+                width, last = encoder.id_type.itemsize, np.array([end_id], encoder.id_type).tobytes()
                 payloads = [encoder.encode(t or "") + last for t in block.column("text").to_pylist()]
+                counts = np.array([len(p) // width for p in payloads], np.int64)
+                payloads = [p + b"\xff" * (-len(p) % 4) for p in payloads]
                 out.write(b"".join(frame(payloads)))
                 sizes = np.array([len(p) for p in payloads], np.int64)
                 starts = np.cumsum(sizes + 16) - sizes - 16 + offset
-                first = (np.cumsum(sizes) - sizes) // 4 + tokens
-                offset, tokens = offset + int(sizes.sum()) + 16 * len(sizes), tokens + int(sizes.sum()) // 4
+                first = np.cumsum(counts) - counts + tokens
+                offset, tokens = offset + int(sizes.sum()) + 16 * len(sizes), tokens + int(counts.sum())
                 yield pa.RecordBatch.from_arrays(
                     [block.column("doc_id"), block.column("shard"), pa.array([name] * len(sizes)), pa.array(starts),
-                     pa.array(sizes), pa.array(first)], names=names)
+                     pa.array(sizes), pa.array(first), pa.array(counts), pa.array(np.full(len(sizes), width, np.int32))],
+                    names=names)
         if out is not None:
             out.close()
 
@@ -184,7 +191,7 @@ def write_records(docs: DataFrame, tokenizer_json: str, folder: str, end_id: int
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """(doc_id, shard, first_token, ids) of the records that ``index`` lists, in any
-    order; each record's length and sums are checked."""
+    order, with ids of 32 bits; each record's length and sums are checked."""
 
     def work(block: pa.RecordBatch) -> dict:
         store, root = fs.FileSystem.from_uri(folder)
@@ -197,7 +204,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         check(records)
         for file in files.values():
             file.close()
-        return {c: block.column(c) for c in ("doc_id", "shard", "first_token")} | {"ids": [unframe(r) for r in records]}
+        ids = [np.frombuffer(unframe(r), f"<u{width}", count).astype("<u4").tobytes() for r, count, width in
+               zip(records, block.column("n_tokens").to_pylist(), block.column("id_bytes").to_pylist())]
+        return {c: block.column(c) for c in ("doc_id", "shard", "first_token")} | {"ids": ids}
 
     return map_blocks(index, work, "doc_id bigint, shard int, first_token bigint, ids binary", text="payload_bytes")
 
@@ -205,7 +214,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
 def positions(records: DataFrame, index: DataFrame) -> DataFrame:
     """Add ``start``: the number of ids in all documents before this one. There is one
     total per file, and their running sum is small."""
-    totals = index.groupBy("shard").agg((F.sum("payload_bytes") / 4).cast("bigint").alias("_n"))
+    totals = index.groupBy("shard").agg(F.sum("n_tokens").alias("_n"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("shard", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
     return records.join(F.broadcast(bases), "shard").withColumn("start", F.col("_base") + F.col("first_token")).drop("_base")
