@@ -95,7 +95,7 @@ def newest_movements(movements: DataFrame, flt: HistoryFilter, n: int, columns:
             break
         k *= 2
     ids = top.select("id").distinct()
-    full = m.join(F.broadcast(ids), "id")
+    full = m.join(ids, "id")  # Spark broadcasts the ids while they are few
     return take_ranked(distinct_movements(full, columns or MOVEMENT_COLUMNS), newest_first(), n, "_r").drop("_r")
 
 

@@ -91,11 +91,14 @@ def period_report(spark: SparkSession, tables_dir: str, flt: HistoryFilter = NO_
 
 def _publish_history(rows: DataFrame, out: str) -> DataFrame:
     """Write the dataset (Parquet, typed) and the human export (CSV), both in
-    position order across range-partitioned part files."""
-    ordered = rows.repartitionByRange("position").sortWithinPartitions("position")
-    write_table(ordered, f"{out}/data")
-    write_csv(ordered, f"{out}/csv")
-    return rows.sparkSession.read.parquet(f"{out}/data")
+    position order across range-partitioned part files. The CSV is made from the
+    written dataset, so that names are looked up once."""
+    def in_order(df: DataFrame) -> DataFrame:
+        return df.repartitionByRange("position").sortWithinPartitions("position")
+
+    data = rows.sparkSession.read.parquet(write_table(in_order(rows), f"{out}/data"))
+    write_csv(in_order(data), f"{out}/csv")
+    return data
 
 
 def movement_export(spark: SparkSession, tables_dir: str, flt: HistoryFilter = NO_FILTER,
@@ -103,9 +106,10 @@ def movement_export(spark: SparkSession, tables_dir: str, flt: HistoryFilter = N
     """Export the filtered history, newest first, names resolved. An empty result is
     an error and publishes nothing."""
     t = Tables(spark, tables_dir)
-    rows = history.movement_export_rows(t.movements, t.stock_items, t.locations, flt)
-    if rows.isEmpty():
+    wanted = flt.predicate()
+    if (t.movements if wanted is None else t.movements.where(wanted)).isEmpty():
         raise ValueError("no movement matches the filter; nothing exported")
+    rows = history.movement_export_rows(t.movements, t.stock_items, t.locations, flt)
     return _publish_history(rows, _out(spark, "movement_export", out_dir))
 
 
