@@ -92,10 +92,13 @@ class Memo(dict):
 
     def __missing__(self, key):
         value = self.make(key)
+        self.add({key: value})
+        return value
+
+    def add(self, values: dict) -> None:
         if len(self) >= self.limit:
             self.clear()
-        self[key] = value
-        return value
+        self.update(values)
 
 
 _MODELS: dict = {}

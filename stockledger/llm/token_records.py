@@ -19,6 +19,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stockledger.llm.blocks import Memo, cut, map_blocks, once_per_worker
+from stockledger.llm.bpe import byte_alphabet
 from stockledger.sources.output import write_table
 
 _CHUNK = 256  # ids of a record that are summed side by side
@@ -119,23 +121,40 @@ _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
 class TextEncoder:
-    """``encode`` gives the library's ids for a text. Its split pattern never joins
+    """``encode`` gives the library's ids for texts. Its split pattern never joins
     what lies before a single space to what follows it, so the stretches between
-    single spaces are encoded, and remembered, alone."""
+    single spaces are encoded, and remembered, apart from their texts."""
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.id_type = np.dtype("<u2" if max(self.tokenizer.get_vocab().values()) < 65535 else "<u4")
-        self.spaced = Memo(lambda stretch: self._encode(" " + stretch), 500_000)
+        vocabulary = self.tokenizer.get_vocab()
+        self.id_type = np.dtype("<u2" if max(vocabulary.values()) < 65535 else "<u4")
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith(byte_alphabet()[32])]] = True
+        self.spaced = Memo(lambda stretch: self._encode(" " + stretch), 1_000_000)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.id_type).tobytes()
 
-    def encode(self, text: str) -> bytes:
-        first, *others = _SINGLE_SPACE.split(text) if _BY_SPACE.search(text) else text.split(" ")
-        return b"".join([self._encode(first), *map(self.spaced.__getitem__, others)])
+    def encode(self, texts: list[str]) -> list[bytes]:
+        stretches = [_SINGLE_SPACE.split(t) if _BY_SPACE.search(t) else t.split(" ") for t in texts]
+        self._learn(stretches)
+        return [b"".join([self._encode(first), *map(self.spaced.__getitem__, others)]) for first, *others in stretches]
+
+    def _learn(self, stretches: list[list[str]], together: int = 64) -> None:
+        """Encode new stretches side by side, which takes the library less time than one
+        by one. Those that hold or touch other white space are left to single calls."""
+        new = [w for w in set(chain.from_iterable(stretches))
+               if w not in self.spaced and w and " " not in w and w == w.strip()]
+        for i in range(0, len(new), together):
+            words = new[i:i + together]
+            ids = self.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids
+            starts = np.flatnonzero(self.after_space[ids])
+            if len(starts) == len(words):
+                raw, edges = np.array(ids, self.id_type).tobytes(), [*(starts * self.id_type.itemsize).tolist(), None]
+                self.spaced.add({w: raw[a:b] for w, a, b in zip(words, edges, edges[1:])})
 
 
 def _encoder(tokenizer_json: str) -> TextEncoder:
@@ -163,13 +182,13 @@ def write_records(docs: DataFrame, tokenizer_json: str, folder: str, end_id: int
         encoder, store, out = _encoder(shared.value), None, None
         offset = tokens = 0
         for batch in batches:
-            for block in cut(batch, "text", 8_000_000):
+            for block in cut(batch, "text", 4_000_000):
                 if out is None:
                     store, root = fs.FileSystem.from_uri(folder)
                     name = uuid.uuid4().hex + ".tfrecord"
                     out = store.open_output_stream(f"{root}/{name}")
                 width, last = encoder.id_type.itemsize, np.array([end_id], encoder.id_type).tobytes()
-                payloads = [encoder.encode(t or "") + last for t in block.column("text").to_pylist()]
+                payloads = [p + last for p in encoder.encode([t or "" for t in block.column("text").to_pylist()])]
                 counts = np.array([len(p) // width for p in payloads], np.int64)
                 payloads = [p + b"\xff" * (-len(p) % 4) for p in payloads]
                 out.write(b"".join(frame(payloads)))
