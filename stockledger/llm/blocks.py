@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,6 +30,7 @@ def map_blocks(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: st
                 columns = [made[f.name] if isinstance(made[f.name], pa.Array) else pa.array(made[f.name], f.type)
                            for f in out]
                 yield pa.RecordBatch.from_arrays(columns, schema=out)
+        pa.default_memory_pool().release_unused()  # the worker may serve other tasks for long
 
     return df.mapInArrow(run, schema)
 
@@ -45,7 +47,7 @@ def select_rows(df: DataFrame, keep: Callable[[pa.RecordBatch], np.ndarray], tex
 
 
 def extend_rows(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, drop: tuple[str, ...] = (),
-                text: str = "text") -> DataFrame:
+                text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``df`` with the columns of ``schema`` that ``work`` makes for each row of a block added
     or replaced, and without those in ``drop``."""
     made = StructType.fromDDL(schema)
@@ -54,7 +56,7 @@ def extend_rows(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in cut(batch, text, BLOCK_BYTES):
+            for block in cut(batch, text, block_bytes):
                 new = work(block)
                 yield pa.RecordBatch.from_arrays(
                     [block.column(f.name) for f in stay] + [pa.array(new[f.name], out.field(f.name).type) for f in made],
@@ -82,6 +84,44 @@ def byte_texts(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
 
 
+def listed(column: pa.Array) -> list:
+    """The values as Python objects; for strings much faster than ``to_pylist``."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
+_ASCII_WHITE_SPACE = np.array([chr(b).isspace() and b < 128 for b in range(256)])
+_WIDE_WHITE_SPACE = [chr(c).encode() for c in range(128, 0x3001) if chr(c).isspace()]
+_BESIDE_WHITE_SPACE = re.compile(r"(?<=\s) | (?=\s)")
+_BESIDE_OR_FIRST = re.compile(r"(?<=\s) | (?=\s)|^ ")
+
+
+def _touching(data: bytes) -> bool:
+    """Whether a space touches other white space anywhere."""
+    codes = np.frombuffer(data, np.uint8)
+    space, white = codes == 32, _ASCII_WHITE_SPACE[codes]
+    return bool((space[:-1] & white[1:]).any() or (white[:-1] & space[1:]).any()) or any(
+        c[:1] in data and c in data and (c + b" " in data or b" " + c in data) for c in _WIDE_WHITE_SPACE)
+
+
+def split_at_single_spaces(texts: pa.Array, after_space: bool = False) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Cut texts at every space that touches no other white space. Returns the distinct
+    stretches between them, the number of the stretch at each place of all texts laid end
+    to end, and the place where each text starts, with the end of the last one added."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    data = b"".join(listed(texts.cast(pa.large_binary())))
+    mark = None
+    if _touching(data) or after_space and pc.any(pc.starts_with(texts, " ")).as_py():
+        mark = next(chr(c) for c in range(0xE000, 0x110000) if chr(c).encode() not in data)
+        beside = _BESIDE_OR_FIRST if after_space else _BESIDE_WHITE_SPACE
+        texts = pa.array([beside.sub(mark, t) for t in listed(texts)], pa.large_string())
+    lists = pc.split_pattern(texts, " ")
+    coded = lists.flatten().dictionary_encode()
+    words = listed(coded.dictionary)
+    if mark:
+        words = [w.replace(mark, " ") for w in words]
+    return words, coded.indices.to_numpy(), lists.offsets.to_numpy().astype(np.int64)
+
+
 class Memo(dict):
     """Results of ``make`` by argument, kept in a worker process between tasks. It is
     emptied when it holds ``limit`` entries, which bounds its memory."""

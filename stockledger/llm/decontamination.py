@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.llm.blocks import byte_texts, extend_rows
+from stockledger.sources.output import new_run_dir, write_table
 
 #: Bytes of benchmark text that are sent to every task at once.
 PHRASE_BYTES = 32_000_000
@@ -162,25 +163,35 @@ def merge(spans: list[dict]) -> list[dict]:
     return out
 
 
-def _marked(docs: DataFrame, benchmark: DataFrame, window: int, phrase_bytes: int, drop: tuple[str, ...] = ()) -> DataFrame:
-    """``docs`` with the columns of ``FOUND``; each block of the benchmark adds what it finds."""
+def _marked(docs: DataFrame, benchmark: DataFrame, window: int, phrase_bytes: int, cut: bool = False) -> DataFrame:
+    """``docs`` with the columns of ``FOUND`` in place of ``text``, or with ``cut`` with the
+    texts that remain without what was found. Each block of the benchmark adds its finds in a
+    pass of its own, and what one pass gives is written before the next, so that a task never
+    runs more than one Python process."""
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // phrase_bytes) or 1
     for number in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == number).select("item_id", "text").collect()
         items = [(None if r["item_id"] is None else str(r["item_id"]), (r["text"] or "").encode()) for r in rows]
-        docs = extend_rows(docs, _finder(docs, Phrases(items, window), number), FOUND, drop if number == blocks - 1 else ())
+        if number:
+            docs = docs.sparkSession.read.parquet(write_table(docs, new_run_dir(docs.sparkSession, "benchmark")))
+        last = number == blocks - 1
+        work = _finder(docs, Phrases(items, window), number > 0, last and cut)
+        docs = extend_rows(docs, work, "text string" if last and cut else FOUND,
+                           tuple(c.split()[0] for c in FOUND.split(", ")) if cut and last else ("text",) if last else ())
     return docs
 
 
-def _finder(docs: DataFrame, phrases: Phrases, number: int) -> Callable[[pa.RecordBatch], dict]:
+def _finder(docs: DataFrame, phrases: Phrases, later: bool, cut: bool) -> Callable[[pa.RecordBatch], dict]:
     shared = docs.sparkSession.sparkContext.broadcast(phrases)  # made of a bounded block of text
 
     def work(block: pa.RecordBatch) -> dict:
         counts, spans, items = _find(byte_texts(block.column("text")), shared.value)
-        if number:
+        if later:
             spans = [merge(a + b) for a, b in zip(spans, block.column("spans").to_pylist())]
             items = [sorted({*a, *b}) for a, b in zip(items, block.column("item_ids").to_pylist())]
+        if cut:
+            return {"text": [cut_spans(t, s) for t, s in zip(block.column("text").to_pylist(), spans)]}
         return {"n_words": counts, "spans": spans, "item_ids": items}
 
     return work
@@ -195,7 +206,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     match nothing, and one with a null id hits words but is not listed. Repeated
     documents get a row each."""
     own = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return _marked(own, benchmark, window, phrase_bytes, drop=("text",))
+    return _marked(own, benchmark, window, phrase_bytes)
 
 
 def cut_spans(text: str | None, spans: list[dict]) -> str | None:
@@ -215,10 +226,7 @@ def remove_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10,
                      phrase_bytes: int = PHRASE_BYTES) -> DataFrame:
     """``docs`` with the benchmark's passages cut out of their texts. Documents without any
     stay as they are, and so do all columns but ``text``."""
-    marked = _marked(docs.select(F.struct("*").alias("row"), "text"), benchmark, window, phrase_bytes)
-
-    def work(block: pa.RecordBatch) -> dict:
-        return {"text": [cut_spans(t, s) for t, s in zip(block.column("text").to_pylist(), block.column("spans").to_pylist())]}
-
-    cut = extend_rows(marked, work, "text string", drop=("n_words", "spans", "item_ids"))
+    others = [c for c in docs.columns if c != "text"]  # in a struct, where no name can clash
+    row = F.struct(*others) if others else F.lit(0)
+    cut = _marked(docs.select(row.alias("row"), "text"), benchmark, window, phrase_bytes, cut=True)
     return cut.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

@@ -1,5 +1,6 @@
 """The corpus operators applied to the tables of a folder: ``documents`` (doc_id, text,
-lang, source, n_chars), ``labels`` (doc_id, toxic) and ``benchmark`` (item_id, text).
+lang, source, n_chars), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text) and
+``embeddings`` (vec_id, embedding).
 
 Long results are given as digests, so that two runs can be compared; the operators
 themselves return texts, spans, ids and files. Tokenizer files lie in the folder that
@@ -13,8 +14,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.llm import (bpe, decontamination, exact_dedup, jaccard_join, language, line_dedup, pseudonyms,
-                             substring_dedup, token_records, toxicity)
+from stockledger.llm import (bpe, centroid_clusters, decontamination, exact_dedup, jaccard_join, language, line_dedup,
+                             packing, pseudonyms, substring_dedup, token_alignment, token_records, toxicity)
 from stockledger.sources.output import new_run_dir
 
 
@@ -22,11 +23,15 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
-def tokenizer_json(name: str, tokenizers: str | None = None) -> str:
-    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+def tokenizer_file(name: str, tokenizers: str | None = None) -> bytes:
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def tokenizer_json(name: str, tokenizers: str | None = None) -> str:
+    return tokenizer_file(name, tokenizers).decode()
+
+
 def in_fold(folds: int, number: int) -> Column:
     """Whether a document belongs to one of ``folds`` parts that its id fixes."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == number, F.lit(False))
@@ -108,3 +113,31 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 13 words that a smaller one has."""
     kept = substring_dedup.drop_repeated_passages(read(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in every document,
+    and how common each correspondence is in the corpus."""
+    found = token_alignment.align_tokens(
+        read(spark, folder, "documents"), tokenizer_json("byte_bpe_50k.json", tokenizers),
+        tokenizer_file("piece_bpe_32k.model", tokenizers), new_run_dir(spark, "token_alignment", out_dir))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str, k: int = 8, rounds: int = 10, seed: int = 3) -> DataFrame:
+    """The cluster of every embedding, with how tight its cluster and all of them are."""
+    vectors = read(spark, folder, "embeddings")
+    found = centroid_clusters.fit_clusters(vectors, k, rounds, seed)
+    facts = [(c, own, sum(found.inertia), ",".join(map(str, centroid.tolist())))
+             for c, (own, centroid) in enumerate(zip(found.inertia, found.centroids))]
+    clusters = spark.createDataFrame(facts, "cluster int, cluster_inertia bigint, inertia bigint, centroid string")
+    return centroid_clusters.assign_clusters(vectors, found).join(F.broadcast(clusters), "cluster").select(  # k rows
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Where the pieces of every document lie in training sequences of 2048 tokens."""
+    packed = packing.pack_texts(read(spark, folder, "documents"), tokenizer_json("byte_bpe_50k.json", tokenizers),
+                                new_run_dir(spark, "packing", out_dir))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -16,10 +16,8 @@ file of a lost or repeated attempt is never referred to.
 from __future__ import annotations
 
 import hashlib
-import re
 import uuid
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +26,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stockledger.llm.blocks import Memo, cut, map_blocks, once_per_worker
+from stockledger.llm.blocks import cut, map_blocks, once_per_worker, split_at_single_spaces
 from stockledger.llm.bpe import byte_alphabet
 from stockledger.sources.output import write_table
 
 _CHUNK = 256  # ids of a record that are summed side by side
+_TOGETHER = 4096  # new words that the library encodes in one call
+_REMEMBERED = 3_000_000  # characters of words whose ids a worker keeps, twice at most
 INDEX = ("doc_id bigint, shard int, file string, offset bigint, payload_bytes bigint, first_token bigint, "
          "n_tokens bigint, id_bytes int")
 
@@ -116,48 +116,72 @@ def check(records: list[bytes]) -> None:
         raise ValueError("damaged token record")
 
 
-_BY_SPACE = re.compile(r" \s|\s ")
-_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-
-
 class TextEncoder:
     """``encode`` gives the library's ids for texts. Its split pattern never joins
     what lies before a single space to what follows it, so the stretches between
-    single spaces are encoded, and remembered, apart from their texts."""
+    single spaces are encoded, and remembered, apart from their texts: each distinct
+    one of a block once, many of them side by side. With ``special`` off, special tokens
+    in a text are ordinary text."""
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, special: bool = True):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = not special
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         vocabulary = self.tokenizer.get_vocab()
         self.id_type = np.dtype("<u2" if max(vocabulary.values()) < 65535 else "<u4")
-        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.after_space[[i for token, i in vocabulary.items() if token.startswith(byte_alphabet()[32])]] = True
-        self.spaced = Memo(lambda stretch: self._encode(" " + stretch), 1_000_000)
+        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins[[i for token, i in vocabulary.items() if token.startswith(byte_alphabet()[32])]] = True
+        self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}  # what was known when ``known`` was last full
+        self.held = 0
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.id_type).tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        stretches = [_SINGLE_SPACE.split(t) if _BY_SPACE.search(t) else t.split(" ") for t in texts]
-        self._learn(stretches)
-        return [b"".join([self._encode(first), *map(self.spaced.__getitem__, others)]) for first, *others in stretches]
-
-    def _learn(self, stretches: list[list[str]], together: int = 64) -> None:
-        """Encode new stretches side by side, which takes the library less time than one
-        by one. Those that hold or touch other white space are left to single calls."""
-        new = [w for w in set(chain.from_iterable(stretches))
-               if w not in self.spaced and w and " " not in w and w == w.strip()]
-        for i in range(0, len(new), together):
-            words = new[i:i + together]
-            ids = self.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids
-            starts = np.flatnonzero(self.after_space[ids])
-            if len(starts) == len(words):
-                raw, edges = np.array(ids, self.id_type).tobytes(), [*(starts * self.id_type.itemsize).tolist(), None]
-                self.spaced.add({w: raw[a:b] for w, a, b in zip(words, edges, edges[1:])})
-
-
-def _encoder(tokenizer_json: str) -> TextEncoder:
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        words, index, starts = split_at_single_spaces(texts)
+        firsts = [self._encode(words[i]) for i in index[starts[:-1]]]  # nothing stands before them
+        index = index.copy()
+        index[starts[:-1]] = np.arange(len(words), len(words) + len(firsts))
+        laid = pa.array(self.after_space(words) + firsts, pa.large_binary()).take(pa.array(index))
+        data = memoryview(laid.buffers()[2] or b"")
+        edges = np.frombuffer(laid.buffers()[1], np.int64)[starts].tolist()
+        return [bytes(data[a:b]) for a, b in zip(edges, edges[1:])]
+
+    def after_space(self, words: list[str]) -> list[bytes]:
+        """The ids of each of ``words`` with a space before it."""
+        found = list(map(self.known.get, words))
+        unseen = [i for i, ids in enumerate(found) if ids is None]
+        for i in unseen:
+            found[i] = self.before.get(words[i])
+        new = [i for i in unseen if found[i] is None]
+        together = [i for i in new if words[i] and " " not in words[i] and words[i] == words[i].strip()]
+        for a in range(0, len(together), _TOGETHER):
+            part = together[a:a + _TOGETHER]
+            for i, ids in zip(part, self._side_by_side([words[i] for i in part])):
+                found[i] = ids
+        for i in new:
+            if found[i] is None:
+                found[i] = self._encode(" " + words[i])
+        self.held += sum(len(words[i]) for i in unseen)
+        if self.held > _REMEMBERED:
+            self.known, self.before, self.held = {}, self.known, 0
+        self.known.update(zip(words, found))
+        return found
+
+    def _side_by_side(self, words: list[str]) -> list[bytes]:
+        """As ``after_space``, for words without white space at their ends, in one call."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids)
+        starts = np.flatnonzero(self.begins[ids])
+        if len(starts) != len(words):
+            half = len(words) // 2
+            return self._side_by_side(words[:half]) + self._side_by_side(words[half:]) if half else [self._encode(" " + words[0])]
+        raw, edges = ids.astype(self.id_type).tobytes(), [*(starts * self.id_type.itemsize).tolist(), None]
+        return [raw[a:b] for a, b in zip(edges, edges[1:])]
+
+
+def text_encoder(tokenizer_json: str) -> TextEncoder:
     return once_per_worker("library-" + hashlib.sha256(tokenizer_json.encode()).hexdigest(),
                            lambda: TextEncoder(tokenizer_json))
 
@@ -179,7 +203,7 @@ def write_records(docs: DataFrame, tokenizer_json: str, folder: str, end_id: int
     names = [c.split()[0] for c in INDEX.split(", ")]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, store, out = _encoder(shared.value), None, None
+        encoder, store, out = text_encoder(shared.value), None, None
         offset = tokens = 0
         for batch in batches:
             for block in cut(batch, "text", 4_000_000):
@@ -188,7 +212,7 @@ def write_records(docs: DataFrame, tokenizer_json: str, folder: str, end_id: int
                     name = uuid.uuid4().hex + ".tfrecord"
                     out = store.open_output_stream(f"{root}/{name}")
                 width, last = encoder.id_type.itemsize, np.array([end_id], encoder.id_type).tobytes()
-                payloads = [p + last for p in encoder.encode([t or "" for t in block.column("text").to_pylist()])]
+                payloads = [p + last for p in encoder.encode(block.column("text"))]
                 counts = np.array([len(p) // width for p in payloads], np.int64)
                 payloads = [p + b"\xff" * (-len(p) % 4) for p in payloads]
                 out.write(b"".join(frame(payloads)))
