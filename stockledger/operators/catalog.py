@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.functions.ordering import natural_sort_key
 from stockledger.operators.ledger import current_category, distinct_movements, location_balance
-from stockledger.operators.positions import take_ranked, with_position
+from stockledger.operators.positions import checkpointed, per_key_position, take_ranked, with_position
 from stockledger.schema import (APARTAMENTO, BALANCE, DISPONIVEL, INATIVO, LABEL_GENERAL, OCUPADO,
                                 STORE_ID)
 
@@ -26,14 +28,27 @@ def items_with_category(items: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def search_pattern(term: str) -> str:
+    """A LIKE pattern for texts that contain ``term``, in which '%' stands for any text, '_'
+    for one character, and a backslash makes the next character literal. LIKE itself
+    refuses a backslash before any other character than these three."""
+    marks, literal = [], False
+    for ch in term:
+        if ch == "\\" and not literal:
+            literal = True
+            continue
+        marks.append("\\" + ch if literal and ch in "%_\\" else ch)
+        literal = False
+    return "%" + "".join(marks) + ("\\\\" if literal else "") + "%"
+
+
 def _search(items: DataFrame, categories: DataFrame, term: str | None, category: str | None,
             wildcards: bool = False) -> DataFrame:
     rows = current_category(items.where(_is_true("ativo")).drop("categoria"), categories)
     if term is not None and term != "":
         if wildcards:
-            # '%' and '_' in the term act as SQL LIKE wildcards.
-            pattern = "%" + term.lower() + "%"
-            name_hit, cat_hit = F.lower("nome").like(pattern), F.lower("category_name").like(pattern)
+            pattern = F.lower(F.lit(search_pattern(term)))
+            name_hit, cat_hit = F.like(F.lower("nome"), pattern), F.like(F.lower("category_name"), pattern)
         else:
             t = F.lower(F.lit(term))
             name_hit, cat_hit = F.lower("nome").contains(t), F.lower("category_name").contains(t)
@@ -66,6 +81,17 @@ def item_stock_status(items: DataFrame, categories: DataFrame, movements: DataFr
     applies to the whole result before it is numbered, so a page (``offset``,
     ``limit``) is never short because of the filter."""
     rows = _search(items, categories, term, category)
+    rows = _with_status(rows, movements, status, store_id)
+    order = [F.col("nome").asc(), F.col("id").asc()]
+    if limit is None:
+        ranked = with_position(rows, order)
+    else:
+        ranked = take_ranked(rows, order, limit, "position", offset, "bigint")
+    return ranked.select("position", "id", "nome", "store_balance", "quantidade_minima", "status")
+
+
+def _with_status(rows: DataFrame, movements: DataFrame, status: str, store_id: int) -> DataFrame:
+    """Items with ``store_balance`` and reorder ``status``, of which 'below' and 'above' keep one."""
     store = location_balance(movements, store_id).withColumnRenamed("item_id", "id")
     rows = rows.join(store, "id", "left").withColumn(
         "store_balance", F.coalesce("balance", F.lit(0).cast(BALANCE))
@@ -78,17 +104,29 @@ def item_stock_status(items: DataFrame, categories: DataFrame, movements: DataFr
         .otherwise(F.lit("OK")),
     )
     if status == "below":
-        rows = rows.where(F.col("status") == "REPOR")
-    elif status == "above":
-        rows = rows.where(F.col("status") == "OK")
-    elif status != "all":
+        return rows.where(F.col("status") == "REPOR")
+    if status == "above":
+        return rows.where(F.col("status") == "OK")
+    if status != "all":
         raise ValueError(f"unknown status filter {status!r}")
-    order = [F.col("nome").asc(), F.col("id").asc()]
-    if limit is None:
-        ranked = with_position(rows, order)
-    else:
-        ranked = take_ranked(rows, order, limit, "position", offset, "bigint")
-    return ranked.select("position", "id", "nome", "store_balance", "quantidade_minima", "status")
+    return rows
+
+
+def items_screen(items: DataFrame, categories: DataFrame, movements: DataFrame, term: str | None = None,
+                 category: str | None = None, status: str | None = None, offset: int = 0, limit: int | None = None,
+                 store_id: int = STORE_ID) -> DataFrame:
+    """One page of the items screen: search (with ``search_pattern``'s wildcards), category and
+    reorder status narrow the whole catalog before it is paged. ``matches`` is the number of
+    all items found. A page has 12 items, or 50 with a status.
+
+    What was found is saved once, so that the page and the count come from one pass over
+    the ledger."""
+    rows = _with_status(_search(items, categories, term, category, wildcards=True), movements, status or "all", store_id)
+    found = checkpointed(rows.select("id", "nome", F.coalesce("categoria", F.lit(LABEL_GENERAL)).alias("categoria"),
+                                     "store_balance", "quantidade_minima", "status"))
+    page = take_ranked(found, [F.col("nome").asc(), F.col("id").asc()], limit or (50 if status else 12), "position", offset, "bigint")
+    return page.select("position", "id", "nome", "categoria", "store_balance", "quantidade_minima", "status",
+                       F.lit(found.count()).cast("bigint").alias("matches"))
 
 
 def item_usage(items: DataFrame, movements: DataFrame) -> DataFrame:
@@ -105,10 +143,20 @@ def item_usage(items: DataFrame, movements: DataFrame) -> DataFrame:
 
 
 def list_categories(categories: DataFrame) -> DataFrame:
-    """All categories by name then id. The table is a short pick list, so a single
-    ordered window over it is cheap."""
-    w = Window.orderBy(F.col("nome").asc(), F.col("id").asc())
-    return categories.select(F.row_number().over(w).cast("bigint").alias("position"), "id", "nome")
+    """All categories by name then id."""
+    return with_position(categories.select("id", "nome"), [F.col("nome").asc(), F.col("id").asc()]).select("position", "id", "nome")
+
+
+def portuguese_name_order(**tables: DataFrame) -> DataFrame:
+    """The names of several tables (table name = rows with ``id`` and ``nome``), each numbered in
+    Portuguese alphabetical order: base letters decide, then accents, then lower before upper
+    case. Equal names go by id.
+
+    Portuguese follows Unicode's root collation, by which Spark can also split the rows into
+    ranges, so no table is sorted in one task."""
+    rows = reduce(DataFrame.unionByName, [t.select(F.lit(name).alias("table_name"), "id", "nome") for name, t in tables.items()])
+    order = [F.col("table_name").asc(), F.collate("nome", "UNICODE").asc(), F.col("id").asc()]
+    return per_key_position(rows, "table_name", order).select("table_name", "position", "id", "nome")
 
 
 def _apartments(locations: DataFrame, term: str | None, mode: str) -> DataFrame:

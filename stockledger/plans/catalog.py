@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockledger.operators import catalog
+from stockledger.operators import audit, catalog
 from stockledger.schema import STORE_ID
 from stockledger.sources.tables import Tables
 
@@ -70,3 +70,15 @@ def eligible_locations(spark: SparkSession, tables_dir: str, source_id: int | No
 def apartments_screen(spark: SparkSession, tables_dir: str, term: str | None = None, mode: str = "all") -> DataFrame:
     """The apartments screen list."""
     return catalog.apartments_screen(Tables(spark, tables_dir).locations, term, mode)
+
+
+def apartment_overview(spark: SparkSession, tables_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """Every apartment with its stock, losses, last movement and rank by movements."""
+    t = Tables(spark, tables_dir)
+    return audit.apartment_overview(t.locations, t.movements, t.stock_items, start_date, end_date)
+
+
+def portuguese_name_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items, categories and locations in alphabetical order."""
+    t = Tables(spark, tables_dir)
+    return catalog.portuguese_name_order(stock_items=t.stock_items, categories=t.categories, locations=t.locations)

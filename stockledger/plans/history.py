@@ -6,9 +6,11 @@ calendar period); without one the whole ledger is used, with no row cap.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stockledger.operators import history, reports
+from stockledger.operators import audit, corrections, history, periods, reports
 from stockledger.operators.history import NO_FILTER, HistoryFilter
 from stockledger.sources.tables import Tables
 
@@ -79,3 +81,20 @@ def top_lost_items(spark: SparkSession, tables_dir: str, flt: HistoryFilter = NO
     """Most-lost items, honouring the kind filter."""
     t = Tables(spark, tables_dir)
     return reports.top_lost_items(t.movements, t.stock_items, flt, k)
+
+
+def unusual_quantities(spark: SparkSession, tables_dir: str, factor: int | Decimal = 10) -> DataFrame:
+    """Movements of many times the item's usual quantity."""
+    return audit.unusual_quantities(Tables(spark, tables_dir).movements, factor)
+
+
+def movement_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reversals of movements paired with the entries that replace them."""
+    t = Tables(spark, tables_dir)
+    return corrections.movement_corrections(t.ledger_corrections, t.movements)
+
+
+def tenancy_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Losses in every apartment while it was occupied, vacant or inactive."""
+    t = Tables(spark, tables_dir)
+    return periods.tenancy_losses(t.locations, t.catalog_changes, t.movements)

@@ -13,13 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.operators import (admission, catalog, history, integrity, ledger, maintenance, reorder, reports,
-                                   validation)
+from stockledger.operators import (admission, catalog, corrections, history, integrity, ledger, maintenance, periods,
+                                   reorder, reports, validation)
 from stockledger.operators.history import NO_FILTER, HistoryFilter
 from stockledger.operators.maintenance import DEFAULT_MIGRATION_TIME
 from stockledger.operators.positions import per_key_position
 from stockledger.schema import BALANCE, LABEL_NO_ITEMS, MOVEMENTS, STORE_ID
-from stockledger.sources.output import new_run_dir, write_csv, write_table
+from stockledger.sources.output import new_run_dir, publish, write_csv, write_table
 from stockledger.sources.tables import Tables
 
 
@@ -275,3 +275,39 @@ def import_database_tables(spark: SparkSession, url: str, out_dir: str | None =
         parts.append((name, spark.read.parquet(f"{out}/{name}").count()))
     return spark.createDataFrame(parts, "table_name string, rows bigint")
 
+
+
+# -- corrected and closed ledgers ---------------------------------------------------------------------------
+
+def corrected_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the ledger as it stands after all corrections."""
+    t = Tables(spark, tables_dir)
+    out = _out(spark, "corrected_ledger", out_dir)
+    return spark.read.parquet(write_table(corrections.corrected_ledger(t.movements, t.ledger_corrections), out))
+
+
+def close_ledger(spark: SparkSession, tables_dir: str, day: dt.date | None = None, out_dir: str | None = None) -> DataFrame:
+    """Close the books at the end of ``day`` (default: the last day of the year before the
+    newest movement's). The closed movements go to ``archive``; the others and an opening
+    entry for every balance become the new ``ledger``, which appears only once its balances
+    are found to equal those of the old one. The old ledger stays as it is."""
+    movements = Tables(spark, tables_dir).movements
+    day = day or periods.last_year_end(movements)
+    out = _out(spark, "close_ledger", out_dir)
+    write_table(ledger.distinct_movements(movements.where(periods.closed_on(day))), f"{out}/archive")
+    candidate = write_table(periods.new_ledger(movements, day), f"{out}/unchecked")
+    wrong = periods.differing_balances(movements, spark.read.parquet(candidate)).first()
+    if wrong is not None:
+        raise ValueError(f"the new ledger changes a balance: {wrong}")
+    return spark.read.parquet(publish(spark, candidate, f"{out}/ledger"))
+
+
+def items_screen(spark: SparkSession, tables_dir: str, term: str | None = None, category: str | None = None,
+                 status: str | None = None, offset: int = 0, limit: int | None = None, out_dir: str | None = None,
+                 store_id: int = STORE_ID) -> DataFrame:
+    """One page of the items screen (returned) and the counts above it, all and critical items."""
+    t = Tables(spark, tables_dir)
+    out = _out(spark, "items_screen", out_dir)
+    write_table(reorder.catalog_kpis(t.stock_items, t.movements, store_id), f"{out}/kpis")
+    page = catalog.items_screen(t.stock_items, t.categories, t.movements, term, category, status, offset, limit, store_id)
+    return spark.read.parquet(write_table(page, f"{out}/page"))

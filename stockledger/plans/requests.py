@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.operators import admission, maintenance, validation
+from stockledger.operators import admission, audit, maintenance, validation
 from stockledger.operators.maintenance import DEFAULT_MIGRATION_TIME
 from stockledger.schema import STORE_ID
 from stockledger.sources.output import new_run_dir, write_table
@@ -174,3 +174,9 @@ def upgrade_legacy_movements(spark: SparkSession, tables_dir: str, now: dt.datet
     moved = spark.read.parquet(f"{out}/movements")
     write_table(moved.where(F.col("date_status") != "parsed"), f"{out}/unparsed_dates")
     return moved
+
+
+def request_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that name unknown or inactive items or locations."""
+    t = Tables(spark, tables_dir)
+    return audit.request_references(t.movement_requests, t.stock_items, t.locations)

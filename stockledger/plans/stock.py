@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockledger.operators import ledger, reorder
+from stockledger.operators import audit, ledger, periods, reorder
 from stockledger.schema import STORE_ID
 from stockledger.sources.tables import Tables
 
@@ -91,3 +91,20 @@ def dashboard_kpis(spark: SparkSession, tables_dir: str, store_id: int = STORE_I
     """Active items, active apartments, critical count and movements recorded."""
     t = Tables(spark, tables_dir)
     return reorder.dashboard_kpis(t.stock_items, t.locations, t.movements, store_id)
+
+
+def stranded_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock of deactivated or unknown items, or at deactivated or unknown locations."""
+    t = Tables(spark, tables_dir)
+    return audit.stranded_stock(t.movements, t.stock_items, t.locations)
+
+
+def monthly_stock_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opening and closing balance and what moved, by item, location and month."""
+    return periods.monthly_stock_report(Tables(spark, tables_dir).movements)
+
+
+def restock_plan(spark: SparkSession, tables_dir: str, store_id: int = STORE_ID) -> DataFrame:
+    """What to fetch from deactivated apartments and what to buy to reach every minimum."""
+    t = Tables(spark, tables_dir)
+    return reorder.restock_plan(t.stock_items, t.locations, t.movements, store_id)

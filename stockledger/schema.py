@@ -116,6 +116,20 @@ LEGACY_MOVEMENTS = _fields(
     ]
 )
 
+LEDGER_CORRECTIONS = _fields(
+    [
+        ("id", LongType()),
+        ("corrige_id", LongType()),
+        ("item_id", LongType()),
+        ("origem_id", LongType()),
+        ("destino_id", LongType()),
+        ("quantidade", QTY),
+        ("tipo", StringType()),
+        ("observacao", StringType()),
+        ("created_at", TimestampNTZType()),
+    ]
+)
+
 SCHEMAS = {
     "categories": CATEGORIES,
     "stock_items": STOCK_ITEMS,
@@ -125,6 +139,7 @@ SCHEMAS = {
     "catalog_changes": CATALOG_CHANGES,
     "legacy_items": LEGACY_ITEMS,
     "legacy_movements": LEGACY_MOVEMENTS,
+    "ledger_corrections": LEDGER_CORRECTIONS,
 }
 
 ERRORS = ArrayType(StringType())
@@ -141,6 +156,9 @@ AJUSTE = "Ajuste"
 # Kinds that take stock out of a source location and are checked against its balance.
 OUTGOING_KINDS = [TRANSFERENCIA, PERDA, AJUSTE, RETORNO]
 
+# Kind of the entries that reverse a corrected movement, in lower case.
+ESTORNO = "estorno"
+
 # Location kind and occupancy values.
 APARTAMENTO = "APARTAMENTO"
 DISPONIVEL = "DISPONIVEL"

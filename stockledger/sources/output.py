@@ -52,3 +52,11 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
     return path
+
+
+def publish(spark: SparkSession, written: str, path: str) -> str:
+    """Move a folder that this run wrote, and has checked since, to the name readers know."""
+    source, target = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (written, path))
+    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target):
+        raise OSError(f"could not publish {path}")
+    return path

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["categories", "stock_items", "locations", "movements", "movement_requests", "catalog_changes",
-          "legacy_items", "legacy_movements"]
+          "legacy_items", "legacy_movements", "ledger_corrections"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -40,7 +40,13 @@ JOBS = {
     "stream_ledger_ingest": streams.stream_ledger_ingest, "stream_critical_items": streams.stream_critical_items,
     "stream_request_quarantine": streams.stream_request_quarantine, "amend_movements": requests.amend_movements,
     "migrate_legacy_database": jobs.migrate_legacy_database, "stale_stock": stock.stale_stock,
-    "stock_at_date": stock.stock_at_date,
+    "stock_at_date": stock.stock_at_date, "stranded_stock": stock.stranded_stock,
+    "monthly_stock_report": stock.monthly_stock_report, "restock_plan": stock.restock_plan,
+    "apartment_overview": catalog.apartment_overview, "portuguese_name_order": catalog.portuguese_name_order,
+    "unusual_quantities": history.unusual_quantities, "movement_corrections": history.movement_corrections,
+    "request_references": requests.request_references, "corrected_ledger": jobs.corrected_ledger,
+    "close_ledger": jobs.close_ledger, "items_screen": jobs.items_screen,
+    "stream_reorder_alerts": streams.stream_reorder_alerts,
 }
 # Reads a relational database that the tests do not build; checked through the entry module.
 NOT_HERE = {"import_database_tables"}
