@@ -25,11 +25,15 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from stockledger.llm.blocks import Memo, byte_texts, map_blocks, once_per_worker
 
 #: Stands for the end-of-word suffix inside words; no byte maps to it.
 _END = "\x00"
+#: Letters up to here are the same in every version of Unicode; beyond, the ``tokenizers``
+#: library itself normalises and splits, as its letter tables may be older than Python's.
+_SETTLED = "\u017f"
 
 
 def byte_alphabet() -> list[str]:
@@ -43,6 +47,7 @@ class BpeCodec:
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
         model = spec["model"]
+        self.library = Tokenizer.from_str(tokenizer_json)
         self.suffix = model.get("end_of_word_suffix") or ""
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
@@ -145,6 +150,11 @@ class BpeCodec:
             if part in self.special:
                 ids.append(self.special[part])
                 continue
+            if part and max(part) > _SETTLED:
+                normal = self.library.normalizer.normalize_str(part) if self.library.normalizer else part
+                for word, _ in self.library.pre_tokenizer.pre_tokenize_str(normal):
+                    ids += self.match(word + (_END if self.suffix else ""))
+                continue
             for step in self.steps:
                 if step == "NFC":
                     part = unicodedata.normalize("NFC", part)

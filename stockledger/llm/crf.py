@@ -18,7 +18,9 @@ import numpy as np
 from stockledger.llm.blocks import Memo
 
 DIMENSIONS = 1 << 18
-_WORD = re.compile(r"[^\W\d_]+")
+#: Numbers such as a half or a raised two, which count as word characters but are no letters.
+_NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+_WORD = re.compile(rf"[^\W\d_{_NUMBERS}]+")
 _LONGEST = 40  # characters of a word that inner n-grams are taken from; ends and the word itself count whole
 
 

@@ -5,7 +5,8 @@ Each text is a set of hashed n-grams. A set is sampled by minimum hashes: for ea
 one node, which is split by the sample that the node's path chooses; a pair with
 similarity ``s`` stays together with probability ``s``. Nodes with few members are
 left for brute force and larger ones are split again, so frequent n-grams lead to
-deeper paths instead of large buckets. Runs repeat until the chance to miss a pair at
+deeper paths instead of large buckets. Groups of near copies, which no path takes
+apart, are linked to a few of their members on the way. Runs repeat until the chance to miss a pair at
 the threshold is below ``1 - recall``.
 
 Equal sets are one class throughout. In a bucket the samples are compared; what looks
@@ -169,24 +170,44 @@ def _in_buckets(rows: DataFrame) -> DataFrame:
     return rows.repartition("bucket").sortWithinPartitions("bucket", "id")
 
 
-def _buckets(classes: DataFrame, runs: int) -> DataFrame:
-    """(node, n, id): the members of all nodes that are small enough or cannot be split."""
+def _buckets(classes: DataFrame, runs: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """(node, n, id): the members of all nodes that are small enough or cannot be split, and
+    links (a, b) found on the way.
+
+    A large node may be a group of near copies, which no split takes apart. So its members
+    are first compared with one of them, in every run another. All that resemble it are
+    linked to it, and those very close to it leave the node: what is similar to them
+    resembles it too. What remains is split, if it is still large. Nodes with the same
+    members are one, but are split in as many ways as there were, twice over, so that depth
+    costs no recall."""
     level = classes.select("id", F.posexplode(F.slice("samples", 1, runs)).alias("run", "sample")).select(
         "id", F.xxhash64("run", "sample").alias("node"))
+    samples = classes.select("id", "samples")
+    links = classes.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     done: DataFrame | None = None
     for depth in range(1, DEEPEST + 1):
         sizes = level.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.expr("bit_xor(xxhash64(id))").alias("members")).where("n > 1")
-        once = sizes.groupBy("n", "members").agg(F.min("node").alias("node"))  # runs often find the same members
-        shared = checkpointed(level.join(once.select("node", "n"), "node"))
+        once = sizes.groupBy("n", "members").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("ways"))
+        shared = checkpointed(level.join(once.select("node", "n", "ways"), "node"))
         small = shared if depth == DEEPEST else shared.where(F.col("n") <= BUCKET)
-        done = small if done is None else done.unionByName(small)
+        done = small.select("node", "n", "id") if done is None else done.unionByName(small.select("node", "n", "id"))
         large = shared.where(F.col("n") > BUCKET)
         if depth == DEEPEST or large.isEmpty():
             break
-        choice = F.pmod("node", F.lit(SAMPLES)).cast("int") + 1
-        level = large.join(classes.select("id", "samples"), "id").select(
-            "id", F.xxhash64("node", F.element_at("samples", choice)).alias("node"))
-    return done
+        members = large.select("node", "ways", "id").join(samples, "id")
+        one = members.groupBy("node").agg(F.min_by(F.struct("id", "samples"), F.xxhash64("node", "id")).alias("one"))
+        equal = F.aggregate(F.zip_with("samples", "one.samples", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
+        compared = checkpointed(members.join(one, "node").select("node", "ways", "id", F.col("one.id").alias("one"), equal.alias("equal")))
+        links = links.unionByName(compared.where((F.col("equal") >= (threshold - 0.4) * SAMPLES) & (F.col("id") != F.col("one")))
+                                  .select(F.col("one").alias("a"), F.col("id").alias("b")))
+        rest = compared.where(F.col("equal") < (threshold + 0.05) * SAMPLES).select("node", "ways", "id")
+        left = rest.groupBy("node").agg(F.count(F.lit(1)).alias("n"))
+        rest = checkpointed(rest.join(left, "node"))
+        done = done.unionByName(rest.where(F.col("n").between(2, BUCKET)).select("node", "n", "id"))
+        split = rest.where(F.col("n") > BUCKET).withColumn("way", F.explode(F.sequence(F.lit(1), 2 * F.col("ways"))))
+        choice = F.pmod(F.xxhash64("node", "way"), F.lit(SAMPLES)).cast("int") + 1
+        level = split.join(samples, "id").select("id", F.xxhash64("node", "way", F.element_at("samples", choice)).alias("node"))
+    return done, links
 
 
 def similar_groups(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall: float = 0.999999) -> DataFrame:
@@ -204,9 +225,10 @@ def similar_groups(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall:
     classes = checkpointed(sketches.where(F.col("samples").isNotNull()).groupBy("k1", "k2").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("samples").alias("samples")))
 
-    buckets = _tiles(_buckets(classes, runs), "node", "n", BUCKET).join(classes.select("id", "samples"), "id")
+    nodes, near = _buckets(classes, runs, threshold)
+    buckets = _tiles(nodes, "node", "n", BUCKET).join(classes.select("id", "samples"), "id")
     maybe = _in_buckets(buckets.select("bucket", "id", "samples")).mapInArrow(
-        lambda b: _compare_samples(b, threshold - 0.3), "a bigint, b bigint")
+        lambda b: _compare_samples(b, threshold - 0.3), "a bigint, b bigint").unionByName(near)
     clusters = checkpointed(connected_components(maybe).withColumnsRenamed({"v": "id", "label": "cluster"}))
     sized = clusters.join(clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")), "cluster").join(
         classes.select("id", "copies"), "id")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stockledger.llm import crf
 from stockledger.llm.blocks import map_blocks, once_per_worker
 
-#: A training sample has at most so many texts of at most so many characters.
+#: A training sample has at most so many texts, and so many characters of each.
 SAMPLE_TEXTS, SAMPLE_CHARS = 800, 3_000
 
 
@@ -30,10 +30,12 @@ def thinned(rows: DataFrame, wanted: int) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, texts: int, chars: int) -> list:
-    """At most ``texts`` rows (doc_id, text, ...) whose text has at most ``chars`` characters,
-    chosen by a hash of ``doc_id``; of equal texts among them one is returned."""
-    short = thinned(rows, texts).where(F.length("text").between(1, chars))
-    chosen = short.orderBy(F.xxhash64("doc_id"), "text").limit(texts).collect()
+    """At most ``texts`` rows (doc_id, text, ...) that have a text, chosen by a hash of ``doc_id``.
+    Of a text with more than ``chars`` characters a stretch of that length is taken, from a
+    place that depends on ``doc_id``; of equal texts one is returned."""
+    start = 1 + F.pmod(F.xxhash64(F.lit(2), "doc_id"), F.greatest(F.length("text") - chars, F.lit(0)) + 1).cast("int")
+    some = thinned(rows, texts).where(F.length("text") > 0).withColumn("text", F.substring(F.col("text"), start, F.lit(chars)))
+    chosen = some.orderBy(F.xxhash64("doc_id"), "text").limit(texts).collect()
     return list({r["text"]: r for r in chosen}.values())
 
 
