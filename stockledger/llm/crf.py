@@ -18,15 +18,23 @@ import numpy as np
 from stockledger.llm.blocks import Memo
 
 DIMENSIONS = 1 << 18
-#: Numbers such as a half or a raised two, which count as word characters but are no letters.
-_NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-_WORD = re.compile(rf"[^\W\d_{_NUMBERS}]+")
+_WORD = re.compile(r"[^\W\d_]+")
 _LONGEST = 40  # characters of a word that inner n-grams are taken from; ends and the word itself count whole
 
 
+def lowered(text: str | None) -> str:
+    """The text in lower case. Numbers such as a half or a raised two, which count as word
+    characters but are no letters, become spaces."""
+    text = (text or "").lower()
+    if all(map(str.isalpha, _WORD.findall(text))):
+        return text
+    return "".join(c if c.isalpha() or not c.isnumeric() else " " for c in text)
+
+
 def words(text: str | None) -> list[str]:
     """Runs of letters, lower-cased."""
-    return _WORD.findall((text or "").lower())
+    found = _WORD.findall((text or "").lower())
+    return found if all(map(str.isalpha, found)) else _WORD.findall(lowered(text))
 
 
 def features(word: str) -> list[int]:

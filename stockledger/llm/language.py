@@ -32,9 +32,10 @@ def thinned(rows: DataFrame, wanted: int) -> DataFrame:
 def bounded_sample(rows: DataFrame, texts: int, chars: int) -> list:
     """At most ``texts`` rows (doc_id, text, ...) that have a text, chosen by a hash of ``doc_id``.
     Of a text with more than ``chars`` characters a stretch of that length is taken, from a
-    place that depends on ``doc_id``; of equal texts one is returned."""
+    place that depends on ``doc_id``, and ``whole`` is false; of equal texts one is returned."""
     start = 1 + F.pmod(F.xxhash64(F.lit(2), "doc_id"), F.greatest(F.length("text") - chars, F.lit(0)) + 1).cast("int")
-    some = thinned(rows, texts).where(F.length("text") > 0).withColumn("text", F.substring(F.col("text"), start, F.lit(chars)))
+    some = thinned(rows, texts).where(F.length("text") > 0).withColumns({
+        "text": F.substring(F.col("text"), start, F.lit(chars)), "whole": F.length("text") <= chars})
     chosen = some.orderBy(F.xxhash64("doc_id"), "text").limit(texts).collect()
     return list({r["text"]: r for r in chosen}.values())
 

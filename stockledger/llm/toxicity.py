@@ -26,6 +26,7 @@ from stockledger.llm.language import bounded_sample, thinned
 
 #: A training sample has at most so many texts of at most so many characters.
 SAMPLE_TEXTS, SAMPLE_CHARS = 5_000, 6_000
+ENOUGH_WHOLE = 300
 
 
 @dataclass
@@ -81,11 +82,14 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, texts: int = SAMPLE
     """Fit the field and the document model to a bounded sample of ``docs`` that have a row
     (doc_id, toxic) in ``labels``. The sample is drawn from the labels, so only its ids are
     sent to the documents. The document model learns from texts that the field has not
-    seen. Nulls teach nothing; without labelled texts every score is one half."""
+    seen. A stretch of a long text may lack what made it toxic, so stretches are only used for
+    a label with fewer than ``ENOUGH_WHOLE`` whole texts. Nulls teach nothing; without labelled texts every score is one half."""
     usable = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(
         F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     chosen = thinned(usable, texts).orderBy(F.xxhash64("doc_id"), "toxic").limit(texts)
     rows = bounded_sample(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), texts, chars)
+    whole = Counter(r["toxic"] for r in rows if r["whole"])
+    rows = [r for r in rows if r["whole"] or whole[r["toxic"]] < ENOUGH_WHOLE]
     tokens = [crf.words(r["text"]) for r in rows]
     toxic = np.array([r["toxic"] for r in rows], np.int64)
     fold = np.arange(len(rows)) % 2
@@ -116,7 +120,7 @@ def _offsets(text: str, chance: np.ndarray) -> list[dict]:
         return []
     out: list[dict] = []
     before = False
-    for found, p in zip(crf._WORD.finditer(text.lower()), chance):
+    for found, p in zip(crf._WORD.finditer(crf.lowered(text)), chance):
         if p > 0.5 and before:
             out[-1]["end"] = found.end()
         elif p > 0.5:
