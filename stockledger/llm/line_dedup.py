@@ -1,19 +1,23 @@
 """Lines that several documents repeat, as a bitmap of dropped lines per document.
 
-Only 128-bit hashes of lines travel, never their text. The first occurrence of a
-line, in descending document order, is a maximum that tasks combine before they send
-it, so a line that a third of all documents hold costs one row per task. Occurrences
-of repeated lines are then range-partitioned by document with a secondary sort by
-position, and streamed into bitmaps of 64 lines a word; words without a dropped line
-are not stored.
+Only 128-bit hashes of lines travel, never their text. They are range-partitioned,
+with a secondary sort by document and position, so that the first occurrence of a
+line, in descending document order, comes first and the documents that hold it are
+counted as they stream by. A line's documents are dealt over ``SLICES`` slices, which
+may lie in different partitions: each slice passes on one row, its first document and
+its count, and gets back those of the whole line. So a line that a third of all
+documents hold fills no task. Dropped lines become bitmaps of 64 lines a word; words
+without a dropped line are not stored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SPACE = " \t\n\x0b\x0c\r"
+#: Parts into which the documents of one line are dealt.
+SLICES = 256
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -40,13 +44,17 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> D
                       F.xxhash64("text").alias("text_key"), F.posexplode(lines(F.col("text"))).alias("at", "line"))
     own = own.withColumn("line", line_key(F.col("line"))).where(F.length("line") >= min_chars).select(
         "id", "text_key", "at", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(min_chars), "line").alias("h2"))
-    repeated = own.groupBy("h1", "h2").agg(F.countDistinct("id").alias("n"), F.max("id").alias("stays")).where(
+    slice_key = ["h1", "h2", "slice"]
+    hashes = own.withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(SLICES)).cast("int")).repartitionByRange(*slice_key)
+    # Both uses below read all columns after the window, so Spark evaluates and sends the hashes once.
+    stream = hashes.withColumn("doc_no", F.dense_rank().over(Window.partitionBy(*slice_key).orderBy(F.desc("id"))))
+    slices = stream.groupBy(*slice_key).agg(F.max("doc_no").alias("n"), F.max(F.struct("id", "text_key", "at")).alias("first"))
+    line = Window.partitionBy("h1", "h2")
+    repeated = slices.select(*slice_key, F.sum("n").over(line).alias("n"), F.max("first.id").over(line).alias("stays")).where(
         F.col("n") >= min_docs)
-    gone = own.join(repeated.select("h1", "h2", "stays"), ["h1", "h2"]).where(F.col("id") != F.col("stays"))
-    sorted_by_place = gone.select("id", "text_key", "at").repartitionByRange("id", "text_key").sortWithinPartitions(
-        "id", "text_key", "at")
-    words = sorted_by_place.groupBy("id", "text_key", F.shiftright("at", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, at & 63)")).alias("bits"))
+    gone = stream.join(repeated.drop("n"), slice_key).where((F.col("doc_no") > 1) | (F.col("id") != F.col("stays")))
+    words = gone.select("id", "text_key", "at").repartition("id", "text_key").groupBy(
+        "id", "text_key", F.shiftright("at", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, at & 63)")).alias("bits"))
     return words.groupBy("id", "text_key").agg(
         F.map_from_entries(F.sort_array(F.collect_list(F.struct("word", "bits")))).alias("dropped"))
 
