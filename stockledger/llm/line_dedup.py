@@ -46,7 +46,6 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> D
         "id", "text_key", "at", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(min_chars), "line").alias("h2"))
     slice_key = ["h1", "h2", "slice"]
     hashes = own.withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(SLICES)).cast("int")).repartitionByRange(*slice_key)
-    # Both uses below read all columns after the window, so Spark evaluates and sends the hashes once.
     stream = hashes.withColumn("doc_no", F.dense_rank().over(Window.partitionBy(*slice_key).orderBy(F.desc("id"))))
     slices = stream.groupBy(*slice_key).agg(F.max("doc_no").alias("n"), F.max(F.struct("id", "text_key", "at")).alias("first"))
     line = Window.partitionBy("h1", "h2")
