@@ -7,12 +7,13 @@ similarity and each item maps to the smallest id of its group.
 Candidate pairs come from an exact similarity join, not from comparing every pair
 in a block. Items whose folded names are equal are collapsed first (one
 representative per name, grouped by an aggregate). Each remaining name is cut
-into three segments by its length; if two names are within distance 2, one of
-the three segments of one name occurs unchanged in the other, shifted by at most
-two places (pigeonhole). So every name is indexed by its three segments and
-probes with its substrings at the matching lengths and shifts (75 keys per
-name); an equi-join on (digit runs, length, segment number, segment hash) yields
-the candidates, which Spark's thresholded ``levenshtein`` verifies. Components
+into five segments by its length. Two edits change at most two of them, so of any
+three segments at least one occurs unchanged in every name within distance 2,
+shifted by at most two places. Every name is therefore indexed by its three rarest
+segments only, and a word that many names share forms no pairs. Names probe with
+their substrings at the matching lengths and shifts (125 keys per name); an
+equi-join on (digit runs, length, segment number, segment hash) yields the
+candidates, which Spark's thresholded ``levenshtein`` verifies. Components
 of the verified edges are the groups, however long their chains.
 """
 
@@ -26,7 +27,8 @@ from stockledger.operators.components import connected_components
 from stockledger.operators.positions import checkpointed
 
 MAX_EDITS = 2
-_SEGMENTS = MAX_EDITS + 1
+_SEGMENTS = 5
+_INDEXED = MAX_EDITS + 1
 
 
 def folded_names(items: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def folded_names(items: DataFrame) -> DataFrame:
 
 def _segment(length: F.Column, i: int) -> tuple[F.Column, F.Column]:
     """Start (0-based) and length of segment ``i`` of a string of ``length``: the
-    last ``length % 3`` segments are one longer."""
+    last ``length % 5`` segments are one longer."""
     base = F.floor(length / _SEGMENTS).cast("int")
     rem = (length % _SEGMENTS).cast("int")
     longer = F.lit(i) >= (F.lit(_SEGMENTS) - rem)
@@ -47,14 +49,20 @@ def _segment(length: F.Column, i: int) -> tuple[F.Column, F.Column]:
 
 
 def _index(names: DataFrame) -> DataFrame:
+    """(rep, digits, L, seg, h): the three rarest segments of each name."""
     n = F.length("folded")
     segs = []
     for i in range(_SEGMENTS):
         start, ln = _segment(n, i)
         segs.append(F.struct(F.lit(i).alias("seg"), start.alias("start"), ln.alias("len")))
     idx = names.select("rep", "folded", "digits", n.alias("L"), F.explode(F.array(*segs)).alias("s"))
-    return idx.select("rep", "digits", "L", F.col("s.seg").alias("seg"),
-                      F.xxhash64(F.expr("substring(folded, s.start + 1, s.len)")).alias("h"))
+    idx = idx.select("rep", "digits", "L", F.col("s.seg").alias("seg"),
+                     F.xxhash64(F.expr("substring(folded, s.start + 1, s.len)")).alias("h"))
+    key = ["digits", "L", "seg", "h"]
+    counted = idx.join(idx.groupBy(*key).agg(F.count(F.lit(1)).alias("n")), key)
+    rarest = counted.groupBy("rep", "digits", "L").agg(
+        F.slice(F.array_sort(F.collect_list(F.struct("n", "seg", "h"))), 1, _INDEXED).alias("s"))
+    return rarest.select("rep", "digits", "L", F.inline("s")).drop("n")
 
 
 def _probes(names: DataFrame) -> DataFrame:
@@ -73,14 +81,18 @@ def _probes(names: DataFrame) -> DataFrame:
                     F.xxhash64(F.expr("substring(folded, _start + 1, _len)")).alias("h")).distinct()
 
 
-def similar_pairs(names: DataFrame) -> DataFrame:
-    """Verified edges (a, b), a < b, between representatives of distinct folded names."""
+def candidate_pairs(names: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b), a < b, of names that share an indexed segment."""
     idx = _index(names).withColumnRenamed("rep", "a")
     probe = _probes(names).withColumnRenamed("rep", "b")
-    cand = idx.join(probe, ["digits", "L", "seg", "h"]).where(F.col("a") != F.col("b")).select(
+    return idx.join(probe, ["digits", "L", "seg", "h"]).where(F.col("a") != F.col("b")).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def similar_pairs(names: DataFrame) -> DataFrame:
+    """Verified edges (a, b), a < b, between representatives of distinct folded names."""
     text = names.select("rep", "folded")
-    cand = cand.join(text.withColumnRenamed("rep", "a").withColumnRenamed("folded", "fa"), "a").join(
+    cand = candidate_pairs(names).join(text.withColumnRenamed("rep", "a").withColumnRenamed("folded", "fa"), "a").join(
         text.withColumnRenamed("rep", "b").withColumnRenamed("folded", "fb"), "b")
     return cand.where(F.levenshtein("fa", "fb", MAX_EDITS) >= 0).select("a", "b")
 

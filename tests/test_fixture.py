@@ -187,6 +187,25 @@ def test_differing_copies_are_duplicate_ids(spark, t):
     assert [(r.table_name, r.row_id) for r in rows] == [("movements", 3)]
 
 
+def test_movement_faults_with_and_without_broadcast(spark, t):
+    from stockledger.operators.integrity import movement_faults
+
+    _, items, locs, m = t
+    # Made-up faults: an unknown item, an unknown source next to end 0, and a missing kind; one is delivered twice.
+    row = m.where("id = 3")
+    bad = [row.withColumns({"id": F.lit(901).cast("bigint"), "item_id": F.lit(77777).cast("bigint")}),
+           row.withColumns({"id": F.lit(902).cast("bigint"), "origem_id": F.lit(88888).cast("bigint"),
+                            "destino_id": F.lit(0).cast("bigint")}),
+           row.withColumns({"id": F.lit(903).cast("bigint"), "tipo": F.lit(None).cast("string")})]
+    for b in [*bad, bad[0]]:
+        m = m.unionByName(b)
+    want = {("orphan_item", 901, "item_id", "77777"), ("orphan_source", 902, "origem_id", "88888"),
+            ("null_required", 903, "tipo", None)}
+    for keys in (0, 10):
+        rows = [r for r in movement_faults(m, items, locs, keys).collect() if r.row_id > 900]
+        assert len(rows) == 3 and {(r.rule, r.row_id, r.column_name, r.value) for r in rows} == want
+
+
 def test_natural_order_edge_cases(spark):
     from stockledger.schema import LOCATIONS
 

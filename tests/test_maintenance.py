@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import itertools
 import re
 from collections import defaultdict
@@ -136,6 +137,16 @@ def test_consolidation_matches_brute_force(spark, data_root):
     assert got == _brute_canonical([(r.id, r.nome) for r in t.stock_items.collect()])
 
 
+def test_common_words_form_no_pairs(spark):
+    # Made-up names of one length that all begin and end alike; each has a twin with one other letter.
+    r = random.Random(3)
+    stems = ["".join(r.choice("bcdfghjklmnpqrstvwxz") for _ in range(12)) for _ in range(300)]
+    names = [f"cadeira {x} madeira" for s in stems for x in (s, s[:5] + "y" + s[6:])]
+    df = spark.createDataFrame([(i, n, "") for i, n in enumerate(names)], "rep bigint, folded string, digits string")
+    assert consolidate.candidate_pairs(df).count() < 2 * len(names)
+    assert {(p.a, p.b) for p in consolidate.similar_pairs(df).collect()} == {(i, i + 1) for i in range(0, 600, 2)}
+
+
 EVENTS = st.lists(st.tuples(st.sampled_from(["add", "rename", "rename", "rename", "delete"]), st.integers(1, 6),
                             st.sampled_from(["A", "B", "C", "D", None, ""])), min_size=1, max_size=25)
 
