@@ -2,7 +2,7 @@
 
 A word's features are hashed: the word itself, its beginnings and ends, and its inner
 character n-grams. Tags also have learned transitions and starts. Marginals come from
-the forward-backward algorithm, run over all texts of a block side by side. Training
+the forward-backward algorithm, run over pieces of all texts of a block side by side. Training
 maximises the likelihood of tagged texts by adaptive gradient steps; it works on the
 bounded sample that the callers draw.
 """
@@ -10,6 +10,7 @@ bounded sample that the callers draw.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -93,43 +94,74 @@ def _share(rows: np.ndarray) -> np.ndarray:
     return rows / rows.sum(axis=1, keepdims=True)
 
 
-def marginals(model: Model, scores: np.ndarray, lengths: np.ndarray, pairs: np.ndarray | None = None) -> np.ndarray:
+def marginals(model: Model, scores: np.ndarray, lengths: np.ndarray, pairs: np.ndarray | None = None,
+              span: int | None = None) -> np.ndarray:
     """The probability of each tag for each word of texts that lie one after the other.
-    If given, ``pairs`` gains the expected number of each transition."""
+    If given, ``pairs`` gains the expected number of each transition.
+
+    Texts are cut into pieces of ``span`` words, by default the root of the longest text's
+    length. What a piece does to any tag before or after it is a small matrix; these link the
+    pieces of a text, so that all pieces run side by side and the result stays exact."""
     if not len(scores):
         return np.zeros(scores.shape)
     local = np.exp((scores - scores.max(axis=1, keepdims=True)).astype(np.float64)) + 1e-30
     step = np.exp(model.transitions - model.transitions.max())
-    order = np.argsort(-lengths, kind="stable")
-    longest_first = lengths[order]
-    first = (np.cumsum(lengths) - lengths)[order]
-    active = [int(n) for n in np.searchsorted(-longest_first, -np.arange(longest_first[0]), side="left")]
-    forward, backward = np.empty_like(local), np.ones_like(local)
-    for place, n in enumerate(active):
-        at = first[:n] + place
-        before = np.exp(model.starts - model.starts.max()) if place == 0 else forward[at - 1] @ step
-        forward[at] = _share(before * local[at])
+    span = span or max(16, int(lengths.max() ** 0.5))
+    n_pieces = -(-lengths // span)
+    piece = np.cumsum(n_pieces) - n_pieces  # the first one of each text
+    text = np.repeat(np.arange(len(lengths)), n_pieces)
+    done = (np.arange(len(text)) - piece[text]) * span
+    first, sizes = (np.cumsum(lengths) - lengths)[text] + done, np.minimum(span, lengths[text] - done)
+    order = np.argsort(-sizes, kind="stable")
+    active = [order[:n] for n in np.searchsorted(-sizes[order], -np.arange(sizes.max()), side="left")]
+
+    before = np.tile(np.exp(model.starts - model.starts.max()), (len(text), 1))
+    after = np.ones(before.shape)
+    if n_pieces.max() > 1:
+        effect = np.eye(len(step)) * local[first][:, None, :]
+        for place, at in enumerate(active[1:], 1):
+            longer = (effect[at] @ step) * local[first[at] + place][:, None, :]
+            effect[at] = longer / longer.sum(axis=(1, 2), keepdims=True)
+        for k in range(1, n_pieces.max()):
+            at = piece[n_pieces > k] + k
+            before[at] = _share(np.einsum("ni,nij->nj", before[at - 1], effect[at - 1]) @ step)
+        for k in range(n_pieces.max() - 1, 0, -1):
+            at = piece[n_pieces > k] + k
+            after[at - 1] = _share(np.einsum("nij,nj->ni", effect[at], after[at]) @ step.T)
+
+    forward, backward = np.empty_like(local), np.empty_like(local)
+    for place, at in enumerate(active):
+        here = first[at] + place
+        forward[here] = _share((before[at] if place == 0 else forward[here - 1] @ step) * local[here])
+    backward[first + sizes - 1] = after
     for place in range(len(active) - 2, -1, -1):
-        at = first[:active[place + 1]] + place
-        ahead = local[at + 1] * backward[at + 1]
-        backward[at] = _share(ahead @ step.T)
-        if pairs is not None:
-            joint = forward[at][:, :, None] * step * ahead[:, None, :]
-            pairs += (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+        here = first[active[place + 1]] + place
+        backward[here] = _share((local[here + 1] * backward[here + 1]) @ step.T)
+    if pairs is not None:
+        inner = np.ones(len(local), bool)
+        inner[first[done == 0]] = False
+        here = np.flatnonzero(inner)
+        left, right = forward[here - 1], local[here] * backward[here]
+        pairs += step * ((left / ((left @ step) * right).sum(axis=1, keepdims=True)).T @ right)
     return _share(forward * backward)
 
 
 def train(texts: list[list[str]], tags: list[np.ndarray], n_tags: int, epochs: int = 8, batch_words: int = 20_000,
-          rate: float = 0.15, decay: float = 1e-6, seed: int = 7) -> Model:
-    """Fit a model to texts and their words' tags; texts without words are left out."""
+          rate: float = 0.15, decay: float = 1e-6, seed: int = 7,
+          features_of: Callable[[str], list[int]] = features) -> Model:
+    """Fit a model to texts and their words' tags; texts without words are left out. Callers
+    that train on the same words again can pass a ``features_of`` that remembers them."""
     model = Model(np.zeros((DIMENSIONS, n_tags), np.float32), np.zeros((n_tags, n_tags)), np.zeros(n_tags))
     texts, tags = [t for t in texts if t], [y for t, y in zip(texts, tags) if t]
     if not texts:
         return model
     numbers: dict[str, int] = {}
     coded = [np.array([numbers.setdefault(w, len(numbers)) for w in t]) for t in texts]
-    own = [np.array(features(w)) for w in numbers]
-    squares = [np.full_like(x, 1e-4, dtype=np.float64) for x in (model.weights, model.transitions, model.starts)]
+    flat_features, begins = flatten([features_of(w) for w in numbers])
+    n_features = np.diff(begins, append=len(flat_features))
+    known, flat_features = np.unique(flat_features, return_inverse=True)
+    weights = model.weights[known]
+    squares = [np.full_like(x, 1e-4, dtype=np.float64) for x in (weights, model.transitions, model.starts)]
     random = np.random.default_rng(seed)
 
     def climb(values: np.ndarray, past: np.ndarray, at, slope: np.ndarray) -> None:
@@ -144,25 +176,26 @@ def train(texts: list[list[str]], tags: list[np.ndarray], n_tags: int, epochs: i
             gold = np.concatenate([tags[i] for i in group])
             lengths = np.array([len(coded[i]) for i in group])
             present, at = np.unique(flat, return_inverse=True)
-            lists = [own[w] for w in present]
-            sizes = np.array([len(x) for x in lists])
-            used = np.concatenate(lists)
-            scores = np.add.reduceat(model.weights[used], np.cumsum(sizes) - sizes, axis=0)
+            sizes = n_features[present]
+            ahead = np.cumsum(sizes) - sizes
+            used = flat_features[np.repeat(begins[present] - ahead, sizes) + np.arange(sizes.sum())]
+            scores = np.add.reduceat(weights[used], ahead, axis=0)
             expected = np.zeros((n_tags, n_tags))
             chance = marginals(model, scores[at], lengths, expected)
             slope = -chance
             slope[np.arange(len(flat)), gold] += 1
             by_word = np.stack([np.bincount(at, slope[:, k], len(present)) for k in range(n_tags)], axis=1)
-            distinct, where = np.unique(used, return_inverse=True)
+            distinct = np.flatnonzero(np.bincount(used))
             spread = np.repeat(by_word, sizes, axis=0)
-            by_feature = np.stack([np.bincount(where, spread[:, k], len(distinct)) for k in range(n_tags)], axis=1)
+            by_feature = np.stack([np.bincount(used, spread[:, k])[distinct] for k in range(n_tags)], axis=1)
             starts = np.cumsum(lengths) - lengths
             inside = np.ones(len(flat), bool)
             inside[starts] = False
             seen = np.bincount(gold[:-1][inside[1:]] * n_tags + gold[1:][inside[1:]], minlength=n_tags**2)
-            climb(model.weights, squares[0], distinct, by_feature - decay * len(flat) * model.weights[distinct])
+            climb(weights, squares[0], distinct, by_feature - decay * len(flat) * weights[distinct])
             climb(model.transitions, squares[1], slice(None), seen.reshape(n_tags, n_tags) - expected)
             climb(model.starts, squares[2], slice(None), slope[starts].sum(axis=0))
+    model.weights[known] = weights
     return model
 
 

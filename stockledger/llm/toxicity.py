@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.llm import crf
-from stockledger.llm.blocks import map_blocks, once_per_worker, select_rows
+from stockledger.llm.blocks import Memo, map_blocks, once_per_worker, select_rows
 from stockledger.llm.language import bounded_sample, thinned
 
 #: A training sample has at most so many texts of at most so many characters.
@@ -42,17 +42,21 @@ def _stems(word: str) -> list[str]:
 def tag_words(texts: list[list[str]], toxic: np.ndarray, ratio: float = 6.0, least: int = 3) -> list[np.ndarray]:
     """1 for words of toxic texts with a stem that ``least`` such texts hold and whose
     rate among all words is ``ratio`` times that in clean texts."""
-    counts, holders = (Counter(), Counter()), Counter()
+    stems = Memo(_stems, 1 << 60)  # of a bounded sample
+    words, counts, holders = (Counter(), Counter()), (Counter(), Counter()), Counter()
     for text, label in zip(texts, toxic):
-        own = Counter(s for w in text for s in _stems(w))
-        counts[label].update(own)
+        words[label].update(text)
         if label:
-            holders.update(own.keys())
-    size = [1 + sum(len(t) for t, y in zip(texts, toxic) if y == label) for label in (0, 1)]
+            holders.update({s for w in set(text) for s in stems[w]})
+    for label in (0, 1):
+        for word, n in words[label].items():
+            for s in stems[word]:
+                counts[label][s] += n
+    size = [1 + words[label].total() for label in (0, 1)]
     marked = {s for s, n in counts[1].items()
               if holders[s] >= least and n / size[1] >= ratio * (counts[0][s] + 1) / size[0]}
-    return [np.array([int(bool(y) and any(s in marked for s in _stems(w))) for w in t], np.int64)
-            for t, y in zip(texts, toxic)]
+    toxic_words = {w for w in words[1] if not marked.isdisjoint(stems[w])}
+    return [np.array([int(bool(y) and w in toxic_words) for w in t], np.int64) for t, y in zip(texts, toxic)]
 
 
 def _summary(expected: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -92,20 +96,21 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, texts: int = SAMPLE
     rows = [r for r in rows if r["whole"] or whole[r["toxic"]] < ENOUGH_WHOLE]
     tokens = [crf.words(r["text"]) for r in rows]
     toxic = np.array([r["toxic"] for r in rows], np.int64)
+    features_of = Memo(crf.features, 1 << 60).__getitem__  # of a bounded sample
     fold = np.arange(len(rows)) % 2
     expected = np.zeros(len(rows))
     for part in (0, 1):
         learn, test = np.flatnonzero(fold != part), np.flatnonzero(fold == part)
         if len(learn) and len(test):
-            field = _train_field([tokens[i] for i in learn], toxic[learn])
+            field = _train_field([tokens[i] for i in learn], toxic[learn], features_of)
             expected[test] = _expected(crf.Vocabulary(field), [tokens[i] for i in test])[0]
     summary = _summary(expected, np.array([len(t) for t in tokens], np.int64))
     document = _logistic(summary, toxic) if len(rows) else np.zeros(summary.shape[1])
-    return ToxicityModel(_train_field(tokens, toxic), document)
+    return ToxicityModel(_train_field(tokens, toxic, features_of), document)
 
 
-def _train_field(tokens: list[list[str]], toxic: np.ndarray) -> crf.Model:
-    return crf.train(tokens, tag_words(tokens, toxic), 2, epochs=4)
+def _train_field(tokens: list[list[str]], toxic: np.ndarray, features_of: Callable[[str], list[int]]) -> crf.Model:
+    return crf.train(tokens, tag_words(tokens, toxic), 2, epochs=4, features_of=features_of)
 
 
 def _expected(vocabulary: crf.Vocabulary, tokens: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
@@ -120,12 +125,17 @@ def _offsets(text: str, chance: np.ndarray) -> list[dict]:
         return []
     out: list[dict] = []
     before = False
-    for found, p in zip(crf._WORD.finditer(crf.lowered(text)), chance):
+    lowered = crf.lowered(text)
+    for found, p in zip(crf._WORD.finditer(lowered), chance):
         if p > 0.5 and before:
             out[-1]["end"] = found.end()
         elif p > 0.5:
             out.append({"start": found.start(), "end": found.end()})
         before = p > 0.5
+    if len(lowered) != len(text):  # a few capitals have two characters in lower case
+        ends = np.cumsum([len(c.lower()) for c in text])
+        out = [{"start": int(np.searchsorted(ends, r["start"], "right")),
+                "end": int(np.searchsorted(ends, r["end"] - 1, "right")) + 1} for r in out]
     return out
 
 
@@ -147,8 +157,8 @@ def _scorer(docs: DataFrame, model: ToxicityModel) -> Callable[[list[str | None]
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """(doc_id, score, toxic_words, spans): the probability that a document is toxic, the
-    expected number of toxic words, and the character ranges of the likely ones in the
-    lower-cased text. Null and empty texts are scored as texts without words."""
+    expected number of toxic words, and the character ranges of the likely ones.
+    Null and empty texts are scored as texts without words."""
     score = _scorer(docs, model)
 
     def work(block: pa.RecordBatch) -> dict:
