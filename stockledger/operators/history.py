@@ -11,7 +11,7 @@ from stockledger.functions.dates import display_datetime, display_short_date, pe
 from stockledger.functions.ledger import newest_first
 from stockledger.operators.ledger import distinct_movements
 from stockledger.operators.names import item_name, location_name
-from stockledger.operators.positions import take_ranked, with_position
+from stockledger.operators.positions import checkpointed, take_ranked, with_position
 from stockledger.schema import LABEL_NONE
 
 
@@ -53,6 +53,8 @@ class HistoryFilter:
 NO_FILTER = HistoryFilter()
 MOVEMENT_COLUMNS = ["id", "item_id", "origem_id", "destino_id", "quantidade", "tipo", "observacao",
                     "created_at", "updated_at"]
+#: Pages that end within so many rows are ranked in one task; a broadcast page has at most as many rows.
+SHALLOW = 10_000
 
 
 def filter_movements(movements: DataFrame, flt: HistoryFilter = NO_FILTER, columns: list[str] | None = None,
@@ -78,32 +80,38 @@ def enrich_movements(movements: DataFrame, items: DataFrame, locations: DataFram
 
 
 def newest_movements(movements: DataFrame, flt: HistoryFilter, n: int, columns: list[str] | None = None) -> DataFrame:
-    """The ``n`` newest distinct movements passing the filter, without deduplicating
-    the whole ledger. Only (created_at, id) of the matching rows is ranked, by a
-    per-partition top-k merged on the driver side of the plan (no shuffle); copies
-    share both values, so when they crowd the top the window is widened until it
-    holds ``n`` distinct ids or the whole filtered ledger. The full rows of those
-    ids (a bounded set) are then fetched and deduplicated."""
+    """The ``n`` newest distinct movements passing the filter, in one scan: every task
+    offers its newest rows, whole, and the newest of those are saved. Copies crowd the
+    top together; where they leave fewer than ``n`` distinct ids, more rows are taken."""
     pred = flt.predicate()
-    m = movements if pred is None else movements.where(pred)
-    keys = m.select("created_at", "id")
+    m = (movements if pred is None else movements.where(pred)).select(*(columns or MOVEMENT_COLUMNS))
     k = max(n, 1)
     while True:
-        top = keys.orderBy(*newest_first()).limit(k)
+        top = checkpointed(m.orderBy(*newest_first()).limit(k))
         got = top.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("ids")).first()
         if got["ids"] >= n or got["rows"] < k:
-            break
+            return take_ranked(top.distinct(), newest_first(), n, "_r").drop("_r")
         k *= 2
-    ids = top.select("id").distinct()
-    full = m.join(ids, "id")  # Spark broadcasts the ids while they are few
-    return take_ranked(distinct_movements(full, columns or MOVEMENT_COLUMNS), newest_first(), n, "_r").drop("_r")
+
+
+def _deep_page(movements: DataFrame, flt: HistoryFilter, offset: int, limit: int) -> DataFrame:
+    """A page far down the history: (created_at, id) of all matching movements get their
+    places in parallel, and only the rows of the page are then fetched."""
+    placed = with_position(filter_movements(movements, flt, ["created_at", "id"]), newest_first())
+    wanted = placed.where((F.col("position") > offset) & (F.col("position") <= offset + limit)).select("id", "position")
+    if limit <= SHALLOW:
+        wanted = F.broadcast(wanted)
+    return distinct_movements(movements.join(wanted, "id"), [*MOVEMENT_COLUMNS, "position"])
 
 
 def page_movements(movements: DataFrame, flt: HistoryFilter = NO_FILTER, offset: int = 0,
                    limit: int = 10) -> DataFrame:
     """One page of the filtered history, newest first, ties by id descending."""
-    m = newest_movements(movements, flt, offset + limit)
-    page = take_ranked(m, newest_first(), limit, "position", offset, "bigint")
+    if offset + limit <= SHALLOW:
+        m = newest_movements(movements, flt, offset + limit)
+        page = take_ranked(m, newest_first(), limit, "position", offset, "bigint")
+    else:
+        page = _deep_page(movements, flt, offset, limit)
     return page.select("position", "id", "item_id", "origem_id", "destino_id", "quantidade", "tipo",
                        "observacao", "created_at")
 
