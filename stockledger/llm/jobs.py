@@ -10,6 +10,7 @@ themselves return texts, spans, ids and files. Tokenizer files lie in the folder
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,7 +98,10 @@ def pseudonymous_texts(spark: SparkSession, folder: str, key: str | None = None)
     """Every document with keyed pseudonyms in place of personal data. The key comes from
     the session setting ``spark.stockledger.pseudonymKey`` if it is not given; without
     either the documents are only safe for trials, as the key is then known."""
-    key = key or spark.conf.get("spark.stockledger.pseudonymKey", "trial")
+    key = key or spark.conf.get("spark.stockledger.pseudonymKey", None)
+    if not key:
+        warnings.warn("no pseudonym key is set: anyone can undo these pseudonyms", stacklevel=2)
+        key = "trial"
     return pseudonyms.replace_personal_data(read(spark, folder, "documents"), key).select("doc_id", "text", "n_replaced")
 
 
