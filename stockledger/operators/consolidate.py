@@ -11,7 +11,7 @@ into five segments by its length. Two edits change at most two of them, so of an
 three segments at least one occurs unchanged in every name within distance 2,
 shifted by at most two places. Every name is therefore indexed by its three rarest
 segments only, and a word that many names share forms no pairs. Names probe with
-their substrings at the matching lengths and shifts (125 keys per name); an
+their substrings at the matching lengths and shifts (65 keys per name); an
 equi-join on (digit runs, length, segment number, segment hash) yields the
 candidates, which Spark's thresholded ``levenshtein`` verifies. Components
 of the verified edges are the groups, however long their chains.
@@ -37,15 +37,13 @@ def folded_names(items: DataFrame) -> DataFrame:
     return f.withColumn("digits", F.array_join(F.regexp_extract_all(F.col("folded"), F.lit("[0-9]+"), 0), ","))
 
 
-def _segment(length: F.Column, i: int) -> tuple[F.Column, F.Column]:
+def _segment(length: F.Column, i: F.Column) -> tuple[F.Column, F.Column]:
     """Start (0-based) and length of segment ``i`` of a string of ``length``: the
     last ``length % 5`` segments are one longer."""
-    base = F.floor(length / _SEGMENTS).cast("int")
-    rem = (length % _SEGMENTS).cast("int")
-    longer = F.lit(i) >= (F.lit(_SEGMENTS) - rem)
-    seg_len = base + F.when(longer, 1).otherwise(0)
-    start = base * i + F.greatest(F.lit(0), F.lit(i) - (F.lit(_SEGMENTS) - rem))
-    return start, seg_len
+    rem = length % _SEGMENTS
+    base = ((length - rem) / _SEGMENTS).cast("int")
+    longer = i + rem - _SEGMENTS
+    return base * i + F.greatest(F.lit(0), longer), base + (longer >= 0).cast("int")
 
 
 def _index(names: DataFrame) -> DataFrame:
@@ -53,39 +51,44 @@ def _index(names: DataFrame) -> DataFrame:
     n = F.length("folded")
     segs = []
     for i in range(_SEGMENTS):
-        start, ln = _segment(n, i)
+        start, ln = _segment(n, F.lit(i))
         segs.append(F.struct(F.lit(i).alias("seg"), start.alias("start"), ln.alias("len")))
     idx = names.select("rep", "folded", "digits", n.alias("L"), F.explode(F.array(*segs)).alias("s"))
     idx = idx.select("rep", "digits", "L", F.col("s.seg").alias("seg"),
                      F.xxhash64(F.expr("substring(folded, s.start + 1, s.len)")).alias("h"))
     key = ["digits", "L", "seg", "h"]
-    counted = idx.join(idx.groupBy(*key).agg(F.count(F.lit(1)).alias("n")), key)
+    counted = idx.join(idx.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).hint("merge"), key)
     rarest = counted.groupBy("rep", "digits", "L").agg(
         F.slice(F.array_sort(F.collect_list(F.struct("n", "seg", "h"))), 1, _INDEXED).alias("s"))
     return rarest.select("rep", "digits", "L", F.inline("s")).drop("n")
 
 
 def _probes(names: DataFrame) -> DataFrame:
+    """(rep, digits, L, seg, h): where each name may hold a segment of a name of length ``L``.
+
+    The edits before a segment move it by at most their number, and those behind it make
+    up the rest of the difference in length, which leaves 65 places."""
     combos = [F.struct(F.lit(dl).alias("dl"), F.lit(i).alias("seg"), F.lit(d).alias("shift"))
               for dl in range(-MAX_EDITS, MAX_EDITS + 1) for i in range(_SEGMENTS)
-              for d in range(-MAX_EDITS, MAX_EDITS + 1)]
+              for d in range(-MAX_EDITS, MAX_EDITS + 1) if abs(d) + abs(dl + d) <= MAX_EDITS]
     m = F.length("folded")
     p = names.select("rep", "folded", "digits", m.alias("m"), F.explode(F.array(*combos)).alias("c"))
     p = p.withColumn("L", F.col("m") + F.col("c.dl")).where(F.col("L") >= 0).withColumn("seg", F.col("c.seg"))
-    starts = [_segment(F.col("L"), i) for i in range(_SEGMENTS)]
-    start = F.coalesce(*[F.when(F.col("seg") == i, s) for i, (s, _) in enumerate(starts)]) + F.col("c.shift")
-    ln = F.coalesce(*[F.when(F.col("seg") == i, l) for i, (_, l) in enumerate(starts)])
-    p = p.withColumn("_start", start).withColumn("_len", ln).where(
+    start, ln = _segment(F.col("L"), F.col("seg"))
+    p = p.withColumn("_start", start + F.col("c.shift")).withColumn("_len", ln).where(
         (F.col("_start") >= 0) & (F.col("_start") + F.col("_len") <= F.col("m")))
     return p.select("rep", "digits", "L", "seg",
                     F.xxhash64(F.expr("substring(folded, _start + 1, _len)")).alias("h")).distinct()
 
 
 def candidate_pairs(names: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of names that share an indexed segment."""
+    """Distinct pairs (a, b), a < b, of names that share an indexed segment.
+
+    Both sides have many times the rows of the catalog, which Spark's estimate of their
+    size does not see, so the join is told to shuffle them and not to broadcast one."""
     idx = _index(names).withColumnRenamed("rep", "a")
     probe = _probes(names).withColumnRenamed("rep", "b")
-    return idx.join(probe, ["digits", "L", "seg", "h"]).where(F.col("a") != F.col("b")).select(
+    return idx.join(probe.hint("merge"), ["digits", "L", "seg", "h"]).where(F.col("a") != F.col("b")).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -104,7 +107,7 @@ def consolidate_item_names(items: DataFrame) -> DataFrame:
     members = f.join(reps, ["folded", "digits"], "left").select(
         "id", F.coalesce("rep", "id").alias("rep"))
     names = checkpointed(reps.where(F.col("folded").isNotNull()))
-    edges = similar_pairs(names)
+    edges = checkpointed(similar_pairs(names))
     labels = connected_components(edges)
     return members.join(labels.withColumnRenamed("v", "rep"), "rep", "left").select(
         "id", F.coalesce("label", "rep").alias("canonical_id"))

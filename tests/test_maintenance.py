@@ -147,6 +147,13 @@ def test_common_words_form_no_pairs(spark):
     assert {(p.a, p.b) for p in consolidate.similar_pairs(df).collect()} == {(i, i + 1) for i in range(0, 600, 2)}
 
 
+def test_many_keys_of_a_small_catalog_are_not_broadcast(spark, sf0001):
+    # A catalog whose files are small still has 65 keys a name.
+    names = Tables(spark, sf0001).stock_items.select(F.col("id").alias("rep"), F.lower("nome").alias("folded"), F.lit("").alias("digits"))
+    plan = consolidate.candidate_pairs(names)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 EVENTS = st.lists(st.tuples(st.sampled_from(["add", "rename", "rename", "rename", "delete"]), st.integers(1, 6),
                             st.sampled_from(["A", "B", "C", "D", None, ""])), min_size=1, max_size=25)
 
