@@ -11,6 +11,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stockledger.llm import (bpe, decontamination, exact_dedup, jaccard_join, language, line_dedup, pseudonyms,
@@ -72,6 +73,17 @@ def test_exact_copies(docs, empty):
     assert exact_dedup.find_copies(empty).count() == 0
 
 
+def test_texts_are_compared_when_digests_agree(spark, monkeypatch):
+    # Made-up digests that tell texts apart by their first letter only.
+    weak = lambda text, *_: F.hex(F.substring(text, 1, 1))
+    monkeypatch.setattr(F, "sha2", weak)
+    monkeypatch.setattr(F, "md5", weak)
+    docs = lambda *texts: spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    assert exact_dedup.find_copies(docs("apple", "berry", "apple", "cherry")).where("kept").count() == 3
+    with pytest.raises(ValueError):
+        exact_dedup.find_copies(docs("apple", "apply", "berry"))
+
+
 def test_repeated_lines(docs, empty):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").translate(lower)
