@@ -151,10 +151,10 @@ def apartment_stock_export(spark: SparkSession, tables_dir: str, location_ids: l
     t = Tables(spark, tables_dir)
     out = _out(spark, "apartment_stock", out_dir)
     rows = apartment_stock_rows(t.movements, t.stock_items, t.categories, t.locations, location_ids)
-    write_csv(rows.repartition("location_id").sortWithinPartitions("location_id", "position"), f"{out}/csv",
+    data = spark.read.parquet(write_table(rows, f"{out}/data"))
+    write_csv(data.repartition("location_id").sortWithinPartitions("location_id", "position"), f"{out}/csv",
               partition_by=["location_id"])
-    write_table(rows, f"{out}/data")
-    return spark.read.parquet(f"{out}/data")
+    return data
 
 
 # -- requests -----------------------------------------------------------------------------------------------
