@@ -15,6 +15,17 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_places_over_several_ranges_without_copies(spark, monkeypatch):
+    # Made-up rows with ties, missing times and copies.
+    monkeypatch.setattr(positions, "ROWS_PER_TASK", 50)
+    r = random.Random(4)
+    rows = [(i, r.choice([None, *range(9)]), f"n{i}") for i in range(400)]
+    df = spark.createDataFrame(rows + rows[::3], "id int, at int, name string").repartition(7)
+    got = positions.distinct_in_order(df, [F.col("at").desc_nulls_first(), F.col("id").desc()]).collect()
+    expected = sorted(rows, key=lambda x: (x[1] is None, x[1] or 0, x[0]), reverse=True)
+    assert sorted((g["position"], g["id"], g["at"], g["name"]) for g in got) == [(n, *x) for n, x in enumerate(expected, 1)]
+
+
 def test_location_files_are_made_from_the_saved_rows(spark, sf0001, monkeypatch):
     written = []
     write = jobs.write_csv
