@@ -11,7 +11,7 @@ from stockledger.functions.dates import display_datetime, display_short_date, pe
 from stockledger.functions.ledger import newest_first
 from stockledger.operators.ledger import distinct_movements
 from stockledger.operators.names import item_name, location_name
-from stockledger.operators.positions import checkpointed, distinct_in_order, take_ranked, with_position
+from stockledger.operators.positions import checkpointed, distinct_in_order, parts_for, take_ranked, with_position
 from stockledger.schema import LABEL_NONE
 
 
@@ -70,8 +70,8 @@ def filter_movements(movements: DataFrame, flt: HistoryFilter = NO_FILTER, colum
 
 def enrich_movements(movements: DataFrame, items: DataFrame, locations: DataFrame) -> DataFrame:
     """Every distinct movement with its item, source and destination names."""
-    m = filter_movements(movements, columns=["id", "item_id", "origem_id", "destino_id", "quantidade", "tipo",
-                                             "created_at"])
+    m = movements.select("id", "item_id", "origem_id", "destino_id", "quantidade", "tipo", "created_at")
+    m = m.repartition(parts_for(m), "id").distinct()
     m = item_name(m, items, "item_id", "item_name", none_label=LABEL_NONE)
     m = location_name(m, locations, "origem_id", "origem_name")
     m = location_name(m, locations, "destino_id", "destino_name")

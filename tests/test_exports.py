@@ -26,6 +26,13 @@ def test_places_over_several_ranges_without_copies(spark, monkeypatch):
     assert sorted((g["position"], g["id"], g["at"], g["name"]) for g in got) == [(n, *x) for n, x in enumerate(expected, 1)]
 
 
+def test_tasks_that_drop_copies_have_a_bounded_share(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(positions, "ROWS_PER_TASK", 100)
+    t = Tables(spark, sf0001)
+    parts = -(-t.movements.count() // 100)
+    assert parts > 8 and f", {parts})" in _plan(history.enrich_movements(t.movements, t.stock_items, t.locations))
+
+
 def test_location_files_are_made_from_the_saved_rows(spark, sf0001, monkeypatch):
     written = []
     write = jobs.write_csv
