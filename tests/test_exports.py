@@ -39,3 +39,13 @@ def test_location_files_are_made_from_the_saved_rows(spark, sf0001, monkeypatch)
     monkeypatch.setattr(jobs, "write_csv", lambda df, *a, **k: written.append(_plan(df)) or write(df, *a, **k))
     jobs.apartment_stock_export(spark, sf0001)
     assert len(written) == 1 and "Join" not in written[0] and "Aggregate" not in written[0]
+
+
+def test_digest_is_written_compressed_and_in_order(spark, sf0001, scratch):
+    out = f"{scratch}/digest_files"
+    data = jobs.movement_digest(spark, sf0001, out_dir=out)
+    files = spark.read.option("header", True).csv(f"{out}/csv").select("position", F.col("_metadata.file_name").alias("f"))
+    ranges = sorted((r["f"], r["a"], r["b"]) for r in files.groupBy("f").agg(
+        F.min(F.col("position").cast("int")).alias("a"), F.max(F.col("position").cast("int")).alias("b")).collect())
+    assert ranges[0][1] == 1 and ranges[-1][2] == data.count() and all(f.endswith(".csv.gz") for f, _, _ in ranges)
+    assert all(x[2] < y[1] for x, y in zip(ranges, ranges[1:]))
