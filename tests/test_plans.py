@@ -8,7 +8,7 @@ import io
 import re
 from contextlib import redirect_stdout
 
-from stockledger.operators import history, ledger, reorder
+from stockledger.operators import history, ledger, positions, reorder, validation
 from stockledger.operators.history import HistoryFilter
 from stockledger.sources.tables import Tables
 
@@ -59,3 +59,20 @@ def test_bucketed_ledger_drops_copies_without_shuffle(spark, sf0001, scratch):
     assert exchanges and all("item_id" in e and "location_id" in e for e in exchanges)
     raw = ledger.balances(Tables(spark, sf0001).movements)
     assert sorted(ledger.balances(t.movements).collect()) == sorted(raw.collect())
+
+
+def test_requested_balances_deal_the_ledger_by_id(spark, monkeypatch):
+    # Made-up ledger with copies; item 1 has most movements.
+    monkeypatch.setattr(positions, "ROWS_PER_TASK", 50)
+    rows = [(i, 1 if i % 3 else i % 40, None if i % 2 else 1, i % 5, i % 7) for i in range(1, 700)]
+    m = spark.createDataFrame(rows + rows[::4], "id bigint, item_id bigint, origem_id bigint, destino_id bigint, quantidade int")
+    m = m.withColumn("quantidade", m["quantidade"].cast("decimal(18,3)"))
+    pairs = spark.createDataFrame([(1, 1), (1, 3), (6, 1), (99, 1)], "item_id bigint, location_id bigint")
+    expected = {(i, p): sum(q * ((d == p) - (o == p)) for _, item, o, d, q in rows if item == i) for i, p in [(1, 1), (1, 3), (6, 1)]}
+    for few in (0, 100):
+        monkeypatch.setattr(validation, "FEW_ITEMS", few)
+        found = validation.balances_for_pairs(m, pairs)
+        assert {(r["item_id"], r["location_id"]): int(r["balance"]) for r in found.collect()} == expected
+        exchanges = re.findall(r"hashpartitioning\(([^)]*)\)", _plan(found))
+        ledger = sorted({e for e in exchanges if "_slice" in e})
+        assert len(ledger) == 1 and ledger[0].endswith(f", {positions.parts_for(m)}")
