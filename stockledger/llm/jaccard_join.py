@@ -1,13 +1,12 @@
 """Similar texts by the Jaccard index of their word n-grams: a chosen-path join.
 
 Each text is a set of hashed n-grams. A set is sampled by minimum hashes: for each of
-``SAMPLES`` random orders, the first of its n-grams. In every run all sets start in
-one node, which is split by the sample that the node's path chooses; a pair with
-similarity ``s`` stays together with probability ``s``. Nodes with few members are
-left for brute force and larger ones are split again, so frequent n-grams lead to
-deeper paths instead of large buckets. Groups of near copies, which no path takes
-apart, are linked to a few of their members on the way. Runs repeat until the chance to miss a pair at
-the threshold is below ``1 - recall``.
+``SAMPLES`` random orders, the first of its n-grams. In every run the sets with the same
+sample form a node; a pair with similarity ``s`` stays together with probability ``s``.
+Nodes with few members are left for brute force. Sets that frequent n-grams bring into
+large nodes go on with further samples, until the chance to miss a pair at the threshold is
+below ``1 - recall``; what no sample tells apart is split along chosen paths. Groups of near
+copies are linked to a few of their members on the way.
 
 Equal sets are one class throughout. In a bucket the samples are compared; what looks
 similar is linked to one member, never to all. The connected classes are then compared
@@ -19,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -170,44 +170,81 @@ def _in_buckets(rows: DataFrame) -> DataFrame:
     return rows.repartition("bucket").sortWithinPartitions("bucket", "id")
 
 
-def _buckets(classes: DataFrame, runs: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+def _part(level: DataFrame, samples: DataFrame, threshold: float, last: bool = False) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
+    """What becomes of the nodes (id, node) of ``level``: the members (node, n, id) of those to
+    be compared by brute force, links (a, b), and (node, n, ways, id) of those still too large.
+
+    A large node may be a group of near copies, which no sample takes apart. So its members
+    are first compared with one of them, in every node another. All that resemble it are
+    linked to it, and those very close to it leave the node: what is similar to them
+    resembles it too. Nodes with the same members are one, which stands for ``ways`` nodes."""
+    sizes = level.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.expr("bit_xor(xxhash64(id))").alias("members")).where("n > 1")
+    once = sizes.groupBy("n", "members").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("ways"))
+    shared = checkpointed(level.join(once.select("node", "n", "ways"), "node"))
+    small = (shared if last else shared.where(F.col("n") <= BUCKET)).select("node", "n", "id")
+    large = shared.where(F.col("n") > BUCKET)
+    if last or large.isEmpty():
+        return small, None, None
+    members = large.select("node", "ways", "id").join(samples, "id")
+    one = members.groupBy("node").agg(F.min_by(F.struct("id", "samples"), F.xxhash64("node", "id")).alias("one"))
+    equal = F.aggregate(F.zip_with("samples", "one.samples", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
+    compared = checkpointed(members.join(one, "node").select("node", "ways", "id", F.col("one.id").alias("one"), equal.alias("equal")))
+    links = compared.where((F.col("equal") >= (threshold - 0.4) * SAMPLES) & (F.col("id") != F.col("one"))).select(
+        F.col("one").alias("a"), F.col("id").alias("b"))
+    rest = compared.where(F.col("equal") < (threshold + 0.05) * SAMPLES).select("node", "ways", "id")
+    rest = checkpointed(rest.join(rest.groupBy("node").agg(F.count(F.lit(1)).alias("n")), "node"))
+    small = small.unionByName(rest.where(F.col("n").between(2, BUCKET)).select("node", "n", "id"))
+    return small, links, rest.where(F.col("n") > BUCKET)
+
+
+def _buckets(classes: DataFrame, runs: int, threshold: float, recall: float) -> tuple[DataFrame, DataFrame]:
     """(node, n, id): the members of all nodes that are small enough or cannot be split, and
     links (a, b) found on the way.
 
-    A large node may be a group of near copies, which no split takes apart. So its members
-    are first compared with one of them, in every run another. All that resemble it are
-    linked to it, and those very close to it leave the node: what is similar to them
-    resembles it too. What remains is split, if it is still large. Nodes with the same
-    members are one, but are split in as many ways as there were, twice over, so that depth
-    costs no recall."""
-    level = classes.select("id", F.posexplode(F.slice("samples", 1, runs)).alias("run", "sample")).select(
-        "id", F.xxhash64("run", "sample").alias("node"))
+    A passage that many texts share makes large nodes of the samples that fall into it. Its
+    texts are told apart by their other samples: a text whose small nodes suffice to meet
+    whatever is similar to it is settled, and only the others go on, with samples not used
+    yet. Texts that are still left after all samples consist mostly of such passages. Their
+    nodes are split, each in ``1 / threshold`` times as many ways as it stands for: a similar
+    pair then meets in as many nodes of each level, and the levels grow no faster than the texts."""
     samples = classes.select("id", "samples")
-    links = classes.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    done: DataFrame | None = None
-    for depth in range(1, DEEPEST + 1):
-        sizes = level.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.expr("bit_xor(xxhash64(id))").alias("members")).where("n > 1")
-        once = sizes.groupBy("n", "members").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("ways"))
-        shared = checkpointed(level.join(once.select("node", "n", "ways"), "node"))
-        small = shared if depth == DEEPEST else shared.where(F.col("n") <= BUCKET)
-        done = small.select("node", "n", "id") if done is None else done.unionByName(small.select("node", "n", "id"))
-        large = shared.where(F.col("n") > BUCKET)
-        if depth == DEEPEST or large.isEmpty():
+    nodes: list[DataFrame] = []
+    links = [classes.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)]
+
+    def part(level: DataFrame, last: bool = False) -> DataFrame | None:
+        small, near, large = _part(level, samples, threshold, last)
+        nodes.append(small)
+        links.extend([] if near is None else [near])
+        return None if large is None or large.isEmpty() else large
+
+    left = classes.select("id", "samples", F.lit(0).cast("bigint").alias("unsettled"))
+    large = None
+    for tried in range(runs, SAMPLES + 1, runs):
+        level = left.select("id", F.posexplode(F.slice("samples", tried - runs + 1, runs)).alias("run", "sample"))
+        large = part(level.select("id", F.xxhash64(F.col("run") + tried, "sample").alias("node")))
+        if large is None:
+            break
+        # Of the samples outside the shared passages, a pair at the threshold misses this share at most.
+        settled = F.greatest(tried - F.col("unsettled"), F.lit(1))
+        missed = settled * F.log((1 - threshold) * tried / settled)
+        more = large.groupBy("id").agg(F.sum("ways").alias("more"))
+        left = checkpointed(left.join(more, "id").withColumn("unsettled", F.col("unsettled") + F.col("more")).drop("more")
+                            .where(missed > math.log(1 - recall)))
+        if left.isEmpty():
+            large = None
+            break
+    if large is not None:
+        large = large.join(left.select("id"), "id", "left_semi")
+    for depth in range(2, DEEPEST + 1):
+        if large is None:
             break
-        members = large.select("node", "ways", "id").join(samples, "id")
-        one = members.groupBy("node").agg(F.min_by(F.struct("id", "samples"), F.xxhash64("node", "id")).alias("one"))
-        equal = F.aggregate(F.zip_with("samples", "one.samples", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-        compared = checkpointed(members.join(one, "node").select("node", "ways", "id", F.col("one.id").alias("one"), equal.alias("equal")))
-        links = links.unionByName(compared.where((F.col("equal") >= (threshold - 0.4) * SAMPLES) & (F.col("id") != F.col("one")))
-                                  .select(F.col("one").alias("a"), F.col("id").alias("b")))
-        rest = compared.where(F.col("equal") < (threshold + 0.05) * SAMPLES).select("node", "ways", "id")
-        left = rest.groupBy("node").agg(F.count(F.lit(1)).alias("n"))
-        rest = checkpointed(rest.join(left, "node"))
-        done = done.unionByName(rest.where(F.col("n").between(2, BUCKET)).select("node", "n", "id"))
-        split = rest.where(F.col("n") > BUCKET).withColumn("way", F.explode(F.sequence(F.lit(1), 2 * F.col("ways"))))
+        chance = F.pmod(F.xxhash64("node"), F.lit(1000)) / 1000
+        ways = F.floor(F.col("ways") / threshold + chance).cast("int")
+        split = large.withColumn("way", F.explode(F.sequence(F.lit(1), ways)))
         choice = F.pmod(F.xxhash64("node", "way"), F.lit(SAMPLES)).cast("int") + 1
         level = split.join(samples, "id").select("id", F.xxhash64("node", "way", F.element_at("samples", choice)).alias("node"))
-    return done, links
+        large = part(level, depth == DEEPEST)
+    return reduce(DataFrame.unionByName, nodes), reduce(DataFrame.unionByName, links)
 
 
 def similar_groups(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall: float = 0.999999) -> DataFrame:
@@ -225,7 +262,7 @@ def similar_groups(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall:
     classes = checkpointed(sketches.where(F.col("samples").isNotNull()).groupBy("k1", "k2").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("samples").alias("samples")))
 
-    nodes, near = _buckets(classes, runs, threshold)
+    nodes, near = _buckets(classes, runs, threshold, recall)
     buckets = _tiles(nodes, "node", "n", BUCKET).join(classes.select("id", "samples"), "id")
     maybe = _in_buckets(buckets.select("bucket", "id", "samples")).mapInArrow(
         lambda b: _compare_samples(b, threshold - 0.3), "a bigint, b bigint").unionByName(near)
