@@ -1,13 +1,13 @@
-"""Similar texts by the Jaccard index of their word n-grams: a chosen-path join.
+"""Similar texts by the Jaccard index of their word n-grams.
 
 Each text is a set of hashed n-grams. A set is sampled by minimum hashes: for each of
-``SAMPLES`` random orders, the first of its n-grams. In every run all sets start in
-one node, which is split by the sample that the node's path chooses; a pair with
-similarity ``s`` stays together with probability ``s``. Nodes with few members are
-left for brute force and larger ones are split again, so frequent n-grams lead to
-deeper paths instead of large buckets. Groups of near copies, which no path takes
-apart, are linked to a few of their members on the way. Runs repeat until the chance to miss a pair at
-the threshold is below ``1 - recall``.
+``SAMPLES`` random orders, the first of its n-grams. In every run, sets with the
+same sample form a node; a pair with similarity ``s`` does so with probability ``s``.
+Nodes with few members are left for brute force. A large one shows a frequent n-gram: its
+members go on with their next n-gram that is not frequent, and texts made of frequent
+n-grams for a large part meet by their rarest ones, so that no set is dealt to more and
+more nodes. Groups of near copies are linked to one of their members on the way. There are
+so many runs that the chance to miss a pair at the threshold is below ``1 - recall``.
 
 Equal sets are one class throughout. In a bucket the samples are compared; what looks
 similar is linked to one member, never to all. The connected classes are then compared
@@ -34,6 +34,8 @@ SAMPLES = 64
 #: Members of a node that are compared by brute force, and classes on one side of a tile.
 BUCKET = 500
 DEEPEST = 6
+#: So many ids at most are sent to every task to pick their texts.
+FEW_IDS = 200_000
 _ORDERS = np.random.default_rng(11).integers(1, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -170,44 +172,117 @@ def _in_buckets(rows: DataFrame) -> DataFrame:
     return rows.repartition("bucket").sortWithinPartitions("bucket", "id")
 
 
-def _buckets(classes: DataFrame, runs: int, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """(node, n, id): the members of all nodes that are small enough or cannot be split, and
-    links (a, b) found on the way.
+def _all_ngrams(block: pa.RecordBatch, n: int) -> dict:
+    grams, sizes = ngram_sets(byte_texts(block.column("text")), n)
+    row = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+    return {"gram": grams.view(np.int64)} | {c: block.column(c).take(row) for c in ("node", "n", "at")}
+
 
-    A large node may be a group of near copies, which no split takes apart. So its members
-    are first compared with one of them, in every run another. All that resemble it are
-    linked to it, and those very close to it leave the node: what is similar to them
-    resembles it too. What remains is split, if it is still large. Nodes with the same
-    members are one, but are split in as many ways as there were, twice over, so that depth
-    costs no recall."""
+def _first_ngrams(block: pa.RecordBatch, n: int, frequent: np.ndarray) -> dict:
+    """For each text and each of its ``runs`` the first n-gram in that run's order that is
+    not ``frequent``. Texts without other n-grams have none."""
+    grams, sizes = ngram_sets(byte_texts(block.column("text")), n)
+    rare = ~np.isin(grams, frequent)
+    counts = np.bincount(np.repeat(np.arange(len(sizes)), sizes)[rare], minlength=len(sizes))
+    grams, some = grams[rare], np.flatnonzero(counts)
+    begins = (np.cumsum(counts) - counts)[some]
+    runs = block.column("runs")
+    row = np.repeat(np.arange(len(sizes)), runs.value_lengths().to_numpy())
+    run = runs.flatten().to_numpy()
+    keep = counts[row] > 0
+    row, run = row[keep], run[keep]
+    first = np.zeros(len(row), np.uint64)
+    for k in np.unique(run):
+        smallest = np.zeros(len(sizes), np.uint64)
+        smallest[some] = np.minimum.reduceat(grams * _ORDERS[k], begins)
+        first[run == k] = smallest[row[run == k]] * np.uint64(pow(int(_ORDERS[k]), -1, 2**64))
+    return {"id": block.column("id").take(pa.array(row)), "run": run, "gram": first.view(np.int64)}
+
+
+def _rarest_ngrams(block: pa.RecordBatch, n: int, frequent: np.ndarray, threshold: float) -> dict:
+    """The rarest n-grams of each text of which ``frequent`` ones, given in order of their
+    frequency, are more than a third: so many that two similar texts have one in common."""
+    grams, sizes = ngram_sets(byte_texts(block.column("text")), n)
+    doc = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort(frequent)
+    at = np.minimum(np.searchsorted(frequent, grams, sorter=order), len(frequent) - 1)
+    rank = np.where(frequent[order[at]] == grams, order[at] + 1, 0)
+    common = np.bincount(doc[rank > 0], minlength=len(sizes)) * 3 > sizes
+    rows = np.lexsort([grams, rank, doc])
+    place = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    rows = rows[common[doc] & (place <= (sizes - np.ceil(threshold * sizes - 1e-9))[doc])]
+    return {"id": block.column("id").take(pa.array(doc[rows])), "gram": grams[rows].view(np.int64)}
+
+
+def _settle(level: DataFrame, samples: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Of the nodes of ``level`` (node, run, id): the members (node, n, id) of those small
+    enough for brute force; links (a, b) found on the way; the members (node, run, n, id) of
+    those that are still too large; and for these (node, n, examples) with a member and two
+    that do not resemble it.
+
+    A large node may be a group of near copies, which no n-gram takes apart. So its members
+    are first compared with one of them. All that resemble it are linked to it, and those
+    very close to it leave the node: what is similar to them resembles it too. A node is
+    done when all its members are linked. Small nodes with the same members are one."""
+    sizes = level.groupBy("node").agg(
+        F.count(F.lit(1)).alias("n"), F.expr("bit_xor(xxhash64(id))").alias("members"),
+        F.min_by("id", F.xxhash64("node", "id")).alias("one")).where("n > 1")
+    once = sizes.groupBy("n", "members", F.when(F.col("n") > BUCKET, F.col("node"))).agg(
+        F.min("node").alias("node"), F.min("one").alias("one"))
+    shared = checkpointed(level.join(once.select("node", "n", "one"), "node"))
+    small = shared.where(F.col("n") <= BUCKET).select("node", "n", "id")
+    members = shared.where(F.col("n") > BUCKET).select("node", "run", "id", "one")
+    ones = members.select("one").distinct().join(samples.select(F.col("id").alias("one"), F.col("samples").alias("other")), "one")
+    equal = F.aggregate(F.zip_with("samples", "other", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
+    compared = checkpointed(members.join(samples, "id").join(ones, "one").select("node", "run", "id", "one", equal.alias("equal")))
+    alike = F.col("equal") >= (threshold - 0.4) * SAMPLES
+    links = compared.where(alike & (F.col("id") != F.col("one"))).select(F.col("one").alias("a"), F.col("id").alias("b"))
+    rest = compared.where(F.col("equal") < (threshold + 0.05) * SAMPLES)
+    unlike = F.when(~alike, F.col("id"))
+    left = checkpointed(rest.groupBy("node").agg(
+        F.count(F.lit(1)).alias("n"), F.array(F.first("one"), F.min(unlike), F.max(unlike)).alias("examples"))
+        .where((F.col("n") > 1) & F.col("examples")[1].isNotNull()))
+    rest = checkpointed(rest.join(left, "node").select("node", "run", "n", "id"))
+    small = small.unionByName(rest.where(F.col("n") <= BUCKET).select("node", "n", "id"))
+    return small, links, rest.where(F.col("n") > BUCKET), left.where(F.col("n") > BUCKET)
+
+
+def _buckets(classes: DataFrame, texts: DataFrame, n: int, runs: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """(node, n, id): the members of all nodes, and links (a, b) found on the way.
+
+    What members of a large node share without being similar are frequent n-grams. They go
+    on with the first n-gram of the same run that is not known as frequent, so a text never
+    has more than one row a run. This loses similar texts only if they consist of frequent
+    n-grams for a large part; such texts also meet by their rarest n-grams, which is exact."""
     level = classes.select("id", F.posexplode(F.slice("samples", 1, runs)).alias("run", "sample")).select(
-        "id", F.xxhash64("run", "sample").alias("node"))
+        "id", "run", F.xxhash64("run", "sample").alias("node"))
     samples = classes.select("id", "samples")
-    links = classes.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    done: DataFrame | None = None
-    for depth in range(1, DEEPEST + 1):
-        sizes = level.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.expr("bit_xor(xxhash64(id))").alias("members")).where("n > 1")
-        once = sizes.groupBy("n", "members").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("ways"))
-        shared = checkpointed(level.join(once.select("node", "n", "ways"), "node"))
-        small = shared if depth == DEEPEST else shared.where(F.col("n") <= BUCKET)
-        done = small.select("node", "n", "id") if done is None else done.unionByName(small.select("node", "n", "id"))
-        large = shared.where(F.col("n") > BUCKET)
-        if depth == DEEPEST or large.isEmpty():
+    done, links, large, nodes = _settle(level, samples, threshold)
+    if nodes.isEmpty():
+        return done, links
+    ids = checkpointed(large.select("id").union(nodes.select(F.explode("examples"))).distinct())
+    held = checkpointed(texts.join(F.broadcast(ids) if ids.count() <= FEW_IDS else ids, "id", "left_semi"))
+    sizes: dict[int, int] = {}
+    for depth in range(1, DEEPEST):
+        examples = held.join(nodes.select("node", "n", F.posexplode("examples").alias("at", "id")), "id")
+        shared = map_blocks(examples, lambda b: _all_ngrams(b, n), "node bigint, n bigint, at int, gram bigint").groupBy(
+            "node", "gram").agg(F.first("n").alias("n"), F.min("at").alias("one"), F.max("at").alias("other"))
+        for row in shared.where("one = 0 and other > 0").groupBy("gram").agg(F.max("n").alias("n")).collect():
+            sizes[row["gram"]] = max(row["n"], sizes.get(row["gram"], 0))
+        frequent = np.array(sorted(sizes, key=lambda g: (sizes[g], g)), np.int64).view(np.uint64)
+        wanted = held.join(large.groupBy("id").agg(F.collect_set("run").alias("runs")), "id")
+        level = map_blocks(wanted, lambda b, known=frequent: _first_ngrams(b, n, known), "id bigint, run int, gram bigint").select(
+            "id", "run", F.xxhash64(F.lit(depth), "run", "gram").alias("node"))
+        small, near, large, nodes = _settle(level, samples, threshold)
+        done, links = done.unionByName(small), links.unionByName(near)
+        if nodes.isEmpty():
             break
-        members = large.select("node", "ways", "id").join(samples, "id")
-        one = members.groupBy("node").agg(F.min_by(F.struct("id", "samples"), F.xxhash64("node", "id")).alias("one"))
-        equal = F.aggregate(F.zip_with("samples", "one.samples", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-        compared = checkpointed(members.join(one, "node").select("node", "ways", "id", F.col("one.id").alias("one"), equal.alias("equal")))
-        links = links.unionByName(compared.where((F.col("equal") >= (threshold - 0.4) * SAMPLES) & (F.col("id") != F.col("one")))
-                                  .select(F.col("one").alias("a"), F.col("id").alias("b")))
-        rest = compared.where(F.col("equal") < (threshold + 0.05) * SAMPLES).select("node", "ways", "id")
-        left = rest.groupBy("node").agg(F.count(F.lit(1)).alias("n"))
-        rest = checkpointed(rest.join(left, "node"))
-        done = done.unionByName(rest.where(F.col("n").between(2, BUCKET)).select("node", "n", "id"))
-        split = rest.where(F.col("n") > BUCKET).withColumn("way", F.explode(F.sequence(F.lit(1), 2 * F.col("ways"))))
-        choice = F.pmod(F.xxhash64("node", "way"), F.lit(SAMPLES)).cast("int") + 1
-        level = split.join(samples, "id").select("id", F.xxhash64("node", "way", F.element_at("samples", choice)).alias("node"))
-    return done, links
+    done = done.unionByName(large.select("node", "n", "id"))
+    rarest = checkpointed(map_blocks(held, lambda b: _rarest_ngrams(b, n, frequent, threshold), "id bigint, gram bigint"))
+    if rarest.isEmpty():
+        return done, links
+    small, near, large, _ = _settle(rarest.select("id", F.lit(0).alias("run"), F.xxhash64("gram").alias("node")), samples, threshold)
+    return done.unionByName(small).unionByName(large.select("node", "n", "id")), links.unionByName(near)
 
 
 def similar_groups(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall: float = 0.999999) -> DataFrame:
@@ -225,7 +300,7 @@ def similar_groups(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall:
     classes = checkpointed(sketches.where(F.col("samples").isNotNull()).groupBy("k1", "k2").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("samples").alias("samples")))
 
-    nodes, near = _buckets(classes, runs, threshold)
+    nodes, near = _buckets(classes, texts, n, runs, threshold)
     buckets = _tiles(nodes, "node", "n", BUCKET).join(classes.select("id", "samples"), "id")
     maybe = _in_buckets(buckets.select("bucket", "id", "samples")).mapInArrow(
         lambda b: _compare_samples(b, threshold - 0.3), "a bigint, b bigint").unionByName(near)

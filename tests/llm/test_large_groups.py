@@ -45,6 +45,26 @@ def test_no_link_is_lost_in_large_groups(spark):
     assert len(alone) <= 0.01 * len(expected)
 
 
+def test_a_shared_passage_does_not_multiply_rows(spark, monkeypatch):
+    passage = [f"p{i}" for i in range(24)]
+    texts = [" ".join([*passage, *(f"t{t}w{i}" for i in range(8))]) for t in range(2_000)]
+    texts += [f"{t} more" for t in texts[:30]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(8)
+    rows = []
+    save = jaccard_join.checkpointed
+
+    def counted(df):
+        saved = save(df)
+        if "node" in saved.columns:
+            rows.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(jaccard_join, "checkpointed", counted)
+    links = {r["doc_id"]: r["n_links"] for r in jaccard_join.similar_groups(docs).collect()}
+    assert {i for i, n in links.items() if n} == {*range(30), *range(2_000, 2_030)} and max(links.values()) == 1
+    assert max(rows) <= rows[0]
+
+
 def test_models_learn_from_long_texts(spark):
     draw = random.Random(2)
     words = {"en": ["the", "house", "which", "water", "through"], "de": ["das", "Haus", "welches", "Wasser", "durch"]}
