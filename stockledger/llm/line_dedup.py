@@ -1,9 +1,9 @@
 """Lines that several documents repeat, as a bitmap of dropped lines per document.
 
-Only 128-bit hashes of lines travel, never their text. They are range-partitioned,
-with a secondary sort by document and position, so that the first occurrence of a
-line, in descending document order, comes first and the documents that hold it are
-counted as they stream by. A line's documents are dealt over ``SLICES`` slices, which
+Only 128-bit hashes of lines travel, never their text, and they are made and sent once.
+They are partitioned by line, with a secondary sort by document, so that the first
+occurrence of a line, in descending document order, comes first and the documents that
+hold it are counted as they stream by. A line's documents are dealt over ``SLICES`` slices, which
 may lie in different partitions: each slice passes on one row, its first document and
 its count, and gets back those of the whole line. So a line that a third of all
 documents hold fills no task. Dropped lines become bitmaps of 64 lines a word; words
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SPACE = " \t\n\x0b\x0c\r"
-#: Parts into which the documents of one line are dealt.
+#: Parts into which the documents of one line are dealt, a power of two.
 SLICES = 256
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -45,7 +45,9 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> D
     own = own.withColumn("line", line_key(F.col("line"))).where(F.length("line") >= min_chars).select(
         "id", "text_key", "at", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(min_chars), "line").alias("h2"))
     slice_key = ["h1", "h2", "slice"]
-    hashes = own.withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(SLICES)).cast("int")).repartitionByRange(*slice_key)
+    # Spark shares this exchange between its two uses below: it goes by hash, not by range, both
+    # read all its columns, and none of its keys can be null, which would add a filter to one.
+    hashes = own.withColumn("slice", F.xxhash64("id").bitwiseAND(F.lit(SLICES - 1))).repartition(*slice_key)
     stream = hashes.withColumn("doc_no", F.dense_rank().over(Window.partitionBy(*slice_key).orderBy(F.desc("id"))))
     slices = stream.groupBy(*slice_key).agg(F.max("doc_no").alias("n"), F.max(F.struct("id", "text_key", "at")).alias("first"))
     line = Window.partitionBy("h1", "h2")

@@ -99,6 +99,13 @@ def test_repeated_lines(docs, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_lines_are_hashed_once(docs):
+    marks = line_dedup.repeated_lines(docs)
+    marks.collect()
+    plan = marks._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Generate posexplode") == 1
+
+
 def test_repeated_passages(docs, empty):
     first = {}
     for d in sorted(TEXTS):
