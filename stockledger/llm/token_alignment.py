@@ -2,12 +2,11 @@
 
 A text is encoded by a byte-level BPE (A) and a SentencePiece model (B). Where tokens of
 both end at the same byte, the text is cut into groups; every A token of a group is linked
-to every B token of it. The corpus is read twice. The first pass aligns every document and
-finds the distinct linked pairs and the documents that hold them. A minimal perfect hash
+to every B token of it. Every document is aligned once: its groups and links are saved, with
+the distinct linked pairs and the number of documents that hold them. A minimal perfect hash
 gives each distinct pair a slot of its own, so the counts are dense vectors without keys:
-each task adds up one of its own, and the vectors are summed in a tree. The second pass
-aligns the documents again and looks their links up; the key kept for each slot shows that
-a pair is the one that was counted.
+each task adds up one of its own, and the vectors are summed in a tree. The saved links are
+then looked up; the key kept for each slot shows that a pair is the one that was counted.
 
 Neither tokenizer joins what lies before a single space to what follows it. So each distinct
 stretch between single spaces is aligned once per block of documents.
@@ -16,6 +15,7 @@ stretch between single spaces is aligned once per block of documents.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Callable, Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -27,6 +27,8 @@ import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stockledger.llm.blocks import cut, extend_rows, once_per_worker, split_at_single_spaces
 from stockledger.llm.bpe import byte_alphabet
@@ -36,9 +38,12 @@ from stockledger.sources.output import write_table
 #: Pairs that one hash function, and so one table sent to the tasks, holds; more need more passes.
 TABLE_PAIRS = 2_000_000
 _BLOCK_BYTES = 4_000_000
+_LINK_BYTES = 1_000_000  # of deflated links, looked up at once
 _FAN_IN = 4  # count vectors that are summed at once
 
-ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string"
+#: What is saved of each document. ``links`` has the key of each linked pair and how many links it has,
+#: as 64-bit numbers; it and ``packed``, the groups, are deflated.
+SAVED = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, packed binary, links binary"
 
 
 class Links(NamedTuple):
@@ -130,16 +135,24 @@ class Aligner:
                      np.repeat(a_times, partners) * b_times[b_at])
 
 
-def documents_per_pair(found: Links) -> np.ndarray:
-    """In how many texts of the block each pair is linked."""
-    places = np.diff(found.starts)
-    text = np.repeat(np.arange(len(places)), places)
+class TextLinks(NamedTuple):
+    """The distinct linked pairs of each text of a block."""
+    text: np.ndarray  # number of the text, ascending
+    pair: np.ndarray  # number of the pair in the block's ``keys``
+    times: np.ndarray  # how many links of the text are this pair
+
+
+def links_by_text(found: Links) -> TextLinks:
+    text = np.repeat(np.arange(len(found.aligned)), np.diff(found.starts))
     here = found.aligned[text]
-    text, word = np.divmod(np.unique(text[here] * len(found.figures) + found.index[here]), max(1, len(found.figures)))
+    held, recurs = np.unique(text[here] * len(found.figures) + found.index[here], return_counts=True)
+    text, word = np.divmod(held, max(1, len(found.figures)))
     links = np.diff(found.first)[word]
-    pairs = found.pair[_spread(found.first[word], links)]
-    held = np.unique(np.repeat(text, links) * len(found.keys) + pairs)
-    return np.bincount(held % max(1, len(found.keys)), minlength=len(found.keys))
+    at = _spread(found.first[word], links)
+    held, same = np.unique(np.repeat(text, links) * len(found.keys) + found.pair[at], return_inverse=True)
+    times = np.zeros(len(held), np.int64)
+    np.add.at(times, same, found.times[at] * np.repeat(recurs, links))
+    return TextLinks(*np.divmod(held, max(1, len(found.keys))), times)
 
 
 class PerfectHash:
@@ -198,26 +211,49 @@ def _aligner(model: tuple[str, bytes]) -> Aligner:
     return once_per_worker("align-" + hashlib.sha256(model[0].encode() + model[1]).hexdigest(), lambda: Aligner(*model))
 
 
-def _block_pairs(docs: DataFrame, model, limit: int = 4_000_000) -> DataFrame:
-    """(key, n): linked pairs and the number of documents that hold them, added up within
-    each task as far as ``limit`` rows go."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+def _figures(found: Links, links: TextLinks) -> dict:
+    """The columns of ``SAVED`` for the texts of a block."""
+    places = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(found.figures[found.index], axis=0)])
+    made = dict(zip(("n_a", "n_b", "n_groups", "n_links"), (np.diff(places[found.starts], axis=0) * found.aligned[:, None]).T))
+    laid = found.groups.take(pa.array(found.index))
+    edges, data = np.frombuffer(laid.buffers()[1], np.int64)[found.starts], memoryview(laid.buffers()[2] or b"")
+    made["packed"] = [zlib.compress(data[a:b - 1] if whole else b"", 1)
+                      for a, b, whole in zip(edges.tolist(), edges[1:].tolist(), found.aligned.tolist())]
+    numbers = np.stack([found.keys[links.pair], links.times], axis=1).tobytes()
+    edges = (16 * np.searchsorted(links.text, np.arange(len(found.aligned) + 1))).tolist()
+    made["links"] = [zlib.compress(numbers[a:b], 1) for a, b in zip(edges, edges[1:])]
+    return made
+
+
+def _align_all(docs: DataFrame, model, limit: int = 4_000_000) -> DataFrame:
+    """``doc_id`` and the columns of ``SAVED`` for every document, where ``key`` is null. The
+    other rows are linked pairs (``key``) and ``n``, the number of documents that hold them,
+    added up within each task as far as ``limit`` pairs go."""
+    schema = StructType([*docs.select("doc_id").schema, *StructType.fromDDL(SAVED + ", key bigint, n bigint")])
+    out = to_arrow_schema(schema)
+
+    def rows(size: int, columns: dict) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type)
+                                           for f in out], schema=out)
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, sums = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             for block in cut(batch, "text", _BLOCK_BYTES):
                 found = _aligner(model.value).align(block.column("text"))
-                held.append((found.keys, documents_per_pair(found)))
-                keys, at = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
+                links = links_by_text(found)
+                yield rows(block.num_rows, {"doc_id": block.column("doc_id"), **_figures(found, links)})
+                counts = np.concatenate([sums, np.bincount(links.pair, minlength=len(found.keys))])
+                keys, at = np.unique(np.concatenate([keys, found.keys]), return_inverse=True)
                 sums = np.zeros(len(keys), np.int64)
-                np.add.at(sums, at, np.concatenate([n for _, n in held]))
-                held = [(keys, sums)]
+                np.add.at(sums, at, counts)
                 if len(keys) > limit:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in held.pop()], names=["key", "n"])
-        for keys, sums in held:
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sums)], names=["key", "n"])
+                    yield rows(len(keys), {"key": keys, "n": sums})
+                    keys, sums = keys[:0], sums[:0]
+        yield rows(len(keys), {"key": keys, "n": sums})
+        pa.default_memory_pool().release_unused()  # the worker may serve other tasks for long
 
-    return docs.select("text").mapInArrow(count, "key bigint, n bigint")
+    return docs.select("doc_id", "text").mapInArrow(align, schema)
 
 
 def _count_vector(pairs: DataFrame, slot: PerfectHash, size: int) -> np.ndarray:
@@ -243,14 +279,10 @@ def _count_vector(pairs: DataFrame, slot: PerfectHash, size: int) -> np.ndarray:
     return np.frombuffer(vectors.first()["counts"], np.int64)
 
 
-def count_pairs(docs: DataFrame, tokenizer_json: str, piece_model: bytes, folder: str,
-                table_pairs: int = TABLE_PAIRS) -> list[PairCounts]:
-    """In how many documents each pair is linked, as tables of about ``table_pairs`` each.
-    Intermediate counts are written below ``folder``, which must be new and shared."""
-    spark = docs.sparkSession
-    model = spark.sparkContext.broadcast((tokenizer_json, piece_model))  # two vocabulary files
-    pairs = spark.read.parquet(write_table(_block_pairs(docs, model), folder.rstrip("/") + "/pairs"))
-    keys = spark.read.parquet(write_table(pairs.select("key").distinct(), folder.rstrip("/") + "/keys"))
+def count_pairs(pairs: DataFrame, folder: str, table_pairs: int = TABLE_PAIRS) -> list[PairCounts]:
+    """The sum of ``n`` for each ``key`` of ``pairs``, as tables of about ``table_pairs`` each.
+    The distinct keys are written below ``folder``, which must be new and shared."""
+    keys = pairs.sparkSession.read.parquet(write_table(pairs.select("key").distinct(), folder.rstrip("/") + "/keys"))
     parts = -(-keys.count() // table_pairs) or 1
     tables = []
     for part in range(parts):
@@ -263,25 +295,19 @@ def count_pairs(docs: DataFrame, tokenizer_json: str, piece_model: bytes, folder
     return tables
 
 
-def _look_up(model, table, highest, later: bool) -> Callable[[pa.RecordBatch], dict]:
-    """Aligns a block and adds the counts in ``table`` to what earlier tables gave."""
+def _look_up(table, highest, last: bool) -> Callable[[pa.RecordBatch], dict]:
+    """Adds the counts in ``table`` to what earlier tables gave; the last one also unpacks the groups."""
 
     def work(block: pa.RecordBatch) -> dict:
-        found = _aligner(model.value).align(block.column("text"))
-        counts = table.value(found.keys)
-        best = (counts > 0) & (counts == highest.value[found.keys >> 32])
-        links = found.times[:, None] * np.stack([best, counts], axis=1)[found.pair]
-        by_word = np.diff(np.concatenate([np.zeros((1, 2), np.int64), np.cumsum(links, axis=0)])[found.first], axis=0)
-        places = np.cumsum(np.concatenate([found.figures, by_word], axis=1)[found.index], axis=0)
-        sums = np.diff(np.concatenate([np.zeros((1, 6), np.int64), places])[found.starts], axis=0) * found.aligned[:, None]
-        made = dict(zip(("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"), sums.T))
-        if later:
-            for name in ("n_best", "count_sum"):
-                made[name] = made[name] + block.column(name).to_numpy()
-        laid = found.groups.take(pa.array(found.index))
-        edges, data = np.frombuffer(laid.buffers()[1], np.int64)[found.starts], memoryview(laid.buffers()[2] or b"")
-        made["groups"] = [bytes(data[a:b - 1]).decode() if whole else ""
-                          for a, b, whole in zip(edges.tolist(), edges[1:].tolist(), found.aligned.tolist())]
+        links = [zlib.decompress(x) for x in block.column("links").to_pylist()]
+        keys, times = np.frombuffer(b"".join(links), np.int64).reshape(-1, 2).T
+        counts = table.value(keys)
+        best = (counts > 0) & (counts == highest.value[keys >> 32])
+        edges = _edges(np.array([len(x) for x in links], np.int64) // 16)
+        made = {name: block.column(name).to_numpy() + np.diff(_edges(times * by_link)[edges])
+                for name, by_link in (("n_best", best), ("count_sum", counts))}
+        if last:
+            made["groups"] = [zlib.decompress(x).decode() for x in block.column("packed").to_pylist()]
         return made
 
     return work
@@ -296,16 +322,22 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes, folde
 
     Null and empty texts, and those that a tokenizer doesn't keep byte by byte, have no
     tokens. Repeated rows are documents of their own. ``folder`` must be new and shared."""
-    spark = docs.sparkSession
+    spark, folder = docs.sparkSession, folder.rstrip("/")
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    tables = count_pairs(docs, tokenizer_json, piece_model, folder, table_pairs)
+    model = spark.sparkContext.broadcast((tokenizer_json, piece_model))  # two vocabulary files
+    saved = spark.read.parquet(write_table(_align_all(docs, model), folder + "/aligned"))
+    tables = count_pairs(saved.where(F.col("key").isNotNull()).select("key", "n"), folder, table_pairs)
     highest = np.zeros(max((int(t.keys.max(initial=0)) >> 32 for t in tables)) + 1, np.int64)  # by A token
     for table in tables:
         np.maximum.at(highest, table.keys >> 32, table.counts)
-    model, best = (spark.sparkContext.broadcast(x) for x in ((tokenizer_json, piece_model), highest))
+    best = spark.sparkContext.broadcast(highest)
+    zero = F.lit(0).cast("bigint")
+    found = saved.where(F.col("key").isNull()).drop("key", "n").withColumns({"n_best": zero, "count_sum": zero})
     for number, table in enumerate(tables):
         if number:  # one table's worth of Python at a time
-            docs = spark.read.parquet(write_table(docs, f"{folder.rstrip('/')}/looked_up_{number}"))
-        docs = extend_rows(docs, _look_up(model, spark.sparkContext.broadcast(table), best, number > 0), ALIGNED,
-                           drop=("text",) if number == len(tables) - 1 else (), block_bytes=_BLOCK_BYTES)
-    return docs
+            found = spark.read.parquet(write_table(found, f"{folder}/looked_up_{number}"))
+        last = number == len(tables) - 1
+        found = extend_rows(found, _look_up(spark.sparkContext.broadcast(table), best, last),
+                            "n_best bigint, count_sum bigint" + ", groups string" * last,
+                            drop=("links", "packed") if last else (), text="links", block_bytes=_LINK_BYTES)
+    return found

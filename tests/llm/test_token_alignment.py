@@ -77,6 +77,12 @@ def test_alignment_matches_plain_comparison(spark, scratch, models, table_pairs)
         assert got[i] == want, texts[i]
 
 
+def test_texts_are_aligned_once(spark, scratch, models):
+    spark.range(20).selectExpr("id AS doc_id", "concat('text number ', id) AS text").write.parquet(f"{scratch}/once/docs")
+    got = align_tokens(spark.read.parquet(f"{scratch}/once/docs"), *models, f"{scratch}/once/aligned")
+    assert got.count() == 20 and all("/once/aligned/" in file for file in got.inputFiles())
+
+
 def test_no_documents(spark, scratch, models):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert align_tokens(docs, *models, f"{scratch}/aligned-none").collect() == []
