@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+import glob
+import gzip
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockledger.operators import history, positions
@@ -49,3 +53,20 @@ def test_digest_is_written_compressed_and_in_order(spark, sf0001, scratch):
         F.min(F.col("position").cast("int")).alias("a"), F.max(F.col("position").cast("int")).alias("b")).collect())
     assert ranges[0][1] == 1 and ranges[-1][2] == data.count() and all(f.endswith(".csv.gz") for f, _, _ in ranges)
     assert all(x[2] < y[1] for x, y in zip(ranges, ranges[1:]))
+
+
+@pytest.mark.parametrize("broadcast_names", [history.BROADCAST_NAMES, 0])
+def test_history_is_sorted_and_named_once(spark, sf0001, scratch, monkeypatch, broadcast_names):
+    monkeypatch.setattr(positions, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(history, "BROADCAST_NAMES", broadcast_names)
+    written = []
+    write = jobs.write_csv
+    monkeypatch.setattr(jobs, "write_csv", lambda df, *a, **k: written.append(_plan(df)) or write(df, *a, **k))
+    out = f"{scratch}/history_{broadcast_names}"
+    n = jobs.movement_digest(spark, sf0001, out_dir=out).count()
+    assert len(written) == 1 and "InMemoryTableScan" in written[0].split("+-")[1]
+    places = []
+    for file in sorted(glob.glob(f"{out}/csv/part-*")):
+        with gzip.open(file, "rt", encoding="utf-8", newline="") as lines:
+            places += [int(row["position"]) for row in csv.DictReader(lines)]
+    assert places == list(range(1, n + 1))
